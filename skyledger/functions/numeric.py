@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions._util import col_of
 
 _LIMIT = 1e11
 _SPLIT = 134217729.0  # 2**27 + 1, Dekker's splitting constant for doubles
-_POWERS_OF_TEN = [float(10 ** k) for k in range(23)]  # exactly representable doubles
 
 
 def _two_product_error(a: Column, b: Column, p: Column) -> Column:
@@ -39,14 +38,17 @@ def round2(c: Column | str) -> Column:
     ``x`` equals ``t`` iff ``|x*S - t*S| < 0.5``; ``x*S`` is evaluated exactly as a
     product plus its rounding error, and ``t*S`` is an exact integer. Everything
     stays a JVM expression. Magnitudes beyond 1e11 use plain rounding.
+
+    Apply it in a projection after an aggregate (see :func:`rounded`), not inside
+    ``agg``: a projection evaluates the shared sub-expressions once.
     """
     x = col_of(c)
     d = x.cast("decimal(30,18)")
     lower = (F.floor(d * 100) / 100).cast("decimal(30,18)")
     tie = (lower + F.lit(Decimal("0.005"))).cast("double")
     exponent = F.floor(F.log10(F.abs(tie))).cast("int")
-    scale = F.element_at(F.array(*[F.lit(p) for p in _POWERS_OF_TEN]),
-                         F.greatest(F.lit(1), F.least(F.lit(23), F.lit(15) - exponent)))
+    # StrictMath.pow is exact when the power of ten is representable (<= 1e22).
+    scale = F.pow(F.lit(10.0), F.least(F.lit(22), F.lit(14) - exponent))
     scaled_tie = F.round(tie * scale, 0)
     product = x * scale
     z = (product - scaled_tie) + _two_product_error(x, scale, product)
@@ -57,3 +59,9 @@ def round2(c: Column | str) -> Column:
     return (F.when(x.isNull(), F.lit(None).cast("double"))
             .when(F.abs(x) < F.lit(_LIMIT), exact)
             .otherwise(F.round(x, 2)))
+
+
+def rounded(df: DataFrame, *columns: str) -> DataFrame:
+    """Replace each named column by :func:`round2` of it, keeping column order."""
+    names = set(columns)
+    return df.select(*[round2(c).alias(c) if c in names else F.col(c) for c in df.columns])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.labels import trend_label
-from skyledger.functions.numeric import round2
+from skyledger.functions.numeric import round2, rounded
 from skyledger.functions.time import UTC, day_of, hour_of
 from skyledger.operators.sequence import shift_within
 from skyledger.sources import tables
@@ -39,10 +39,11 @@ def coldest_first(value: Column) -> Column:
 def daily_temperature(history: DataFrame, tz: str | Column = UTC) -> DataFrame:
     """Per city and calendar day in ``tz``: rounded mean, maximum and minimum temperature."""
     t = F.col("temperatura")
-    return (observations(history)
-            .groupBy(CITY, day_of(TS, tz).alias("data"))
-            .agg(round2(F.avg(t)).alias("temp_media"), F.max(t).alias("temp_max"),
-                 F.min(t).alias("temp_min")))
+    daily = (observations(history)
+             .groupBy(CITY, day_of(TS, tz).alias("data"))
+             .agg(F.avg(t).alias("temp_media"), F.max(t).alias("temp_max"),
+                  F.min(t).alias("temp_min")))
+    return rounded(daily, "temp_media")
 
 
 def thermal_amplitude(history: DataFrame, tz: str | Column = UTC) -> DataFrame:
@@ -112,10 +113,11 @@ def feels_like_gap(history: DataFrame) -> DataFrame:
     gap = F.abs(F.col("temperatura") - F.col("feels_like"))
     peak = F.min_by(F.struct(hour_of(TS).alias("h"), F.col("weather_description").alias("d")),
                     hottest_first(gap))
-    return (observations(history)
-            .groupBy(CITY, day_of(TS).alias("data"))
-            .agg(round2(F.avg(gap)).alias("diff_media"), round2(F.max(gap)).alias("diff_max"),
-                 peak.alias("_peak"))
+    daily = (observations(history)
+             .groupBy(CITY, day_of(TS).alias("data"))
+             .agg(F.avg(gap).alias("diff_media"), F.max(gap).alias("diff_max"),
+                  peak.alias("_peak")))
+    return (rounded(daily, "diff_media", "diff_max")
             .select(CITY, "data", "diff_media", "diff_max",
                     F.col("_peak.h").alias("hora_maior_divergencia"),
                     F.col("_peak.d").alias("condicao_maior_divergencia")))
@@ -127,13 +129,14 @@ def city_day_profile(history: DataFrame) -> DataFrame:
     t = F.col("temperatura")
     hour = hour_of(TS)
     gap = F.abs(t - F.col("feels_like"))
-    return (observations(history)
-            .groupBy(CITY, day_of(TS).alias("data"))
-            .agg(round2(F.avg(t)).alias("temp_media"),
-                 (F.max(t) - F.min(t)).alias("amplitude"),
-                 F.min_by(hour, hottest_first(t)).alias("hora_mais_quente"),
-                 F.min_by(hour, coldest_first(t)).alias("hora_mais_fria"),
-                 round2(F.avg(gap)).alias("diff_media")))
+    daily = (observations(history)
+             .groupBy(CITY, day_of(TS).alias("data"))
+             .agg(F.avg(t).alias("temp_media"),
+                  (F.max(t) - F.min(t)).alias("amplitude"),
+                  F.min_by(hour, hottest_first(t)).alias("hora_mais_quente"),
+                  F.min_by(hour, coldest_first(t)).alias("hora_mais_fria"),
+                  F.avg(gap).alias("diff_media")))
+    return rounded(daily, "temp_media", "diff_media")
 
 
 def place_zones(locations: DataFrame) -> DataFrame:
