@@ -387,3 +387,56 @@ SILVER_LOAD_COUNT_SQL = _OUTCOME_SQL + """
 SELECT count(*) AS appended, (SELECT count(*) FROM weather_history) + count(*) AS total
 FROM c WHERE outcome = 'accepted'
 """
+
+
+def run_raw_json_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every accepted payload as its own JSON file, then read the folder back
+    with the explicit payload schema."""
+    from skyledger.sources.files import read_payload_files, write_payload_files
+
+    folder = scratch_dir(spark, "payload_files")
+    payloads = accepted(tables.raw_responses(spark, data_dir), "body")
+    write_payload_files(payloads, folder)
+    return read_payload_files(spark, folder)
+
+
+def run_parquet_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the history through a Parquet staging folder and read it back."""
+    from skyledger.sources.files import stage_parquet
+
+    return stage_parquet(tables.history(spark, data_dir), scratch_dir(spark, "stage"))
+
+
+def run_jdbc_history_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append history rows to an embedded relational table (visible only to this
+    process, as no database server may run here) and read them back in id ranges."""
+    import uuid
+
+    from skyledger.sources.jdbc import append_rows, read_in_ranges
+
+    cols = ["id", "city_nome", "coletado_em", "temperatura", "feels_like", "pressure",
+            "weather_main", "weather_description"]
+    url = f"jdbc:derby:memory:skyledger_{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    append_rows(tables.history(spark, data_dir).select(*cols), url, "weather_history", props)
+    back = read_in_ranges(spark, url, "weather_history", "id", 4, props)
+    return back.select(*cols)
+
+
+RAW_JSON_FILES_READ_SQL = _OUTCOME_SQL + """
+SELECT response_id,
+       to_timestamp(TRY_CAST(json_extract_string(body, '$.dt') AS bigint)) AS observed_at,
+       TRY_CAST(json_extract_string(body, '$.id') AS integer) AS city_id,
+       json_extract_string(body, '$.name') AS city_name,
+       TRY_CAST(json_extract_string(body, '$.main.temp') AS double) AS temp,
+       json_extract_string(body, '$.weather[0].description') AS description,
+       cast(coalesce(json_array_length(body, '$.weather'), 0) AS integer) AS n_conditions
+FROM c WHERE outcome = 'accepted'
+"""
+
+PARQUET_STAGE_SQL = "SELECT * FROM weather_history"
+
+JDBC_HISTORY_ROUNDTRIP_SQL = """
+SELECT id, city_nome, coletado_em, temperatura, feels_like, pressure, weather_main, weather_description
+FROM weather_history
+"""
