@@ -77,32 +77,38 @@ def surrogate_ids(raw: DataFrame, history: DataFrame) -> DataFrame:
 LEDGER = "load_ledger"
 REJECTS = "response_rejects"
 HISTORY = "weather_history"
-LEDGER_SCHEMA = schemas._schema("response_id bigint, id bigint")
+BATCH = "load_batch"
+LEDGER_SCHEMA = schemas._schema("response_id bigint, id bigint, load_batch bigint")
 
 
-def load_batch(raw: DataFrame, history: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load one batch of raw responses into the warehouse and return the new rows.
+def load_batch(raw: DataFrame, history: DataFrame, warehouse: Warehouse,
+               batch_id: int = 0) -> DataFrame:
+    """Load one batch of raw responses into the warehouse; return its new rows.
 
-    Rejects go to the ``response_rejects`` side table; accepted records not
-    loaded before (by response_id, per the ``load_ledger`` table) get new ids and
-    are appended to the warehouse history, partitioned by UTC observation date.
-    Rerunning the same records therefore appends nothing.
+    Rejects go to the ``response_rejects`` side table. Accepted records not
+    loaded by an earlier batch (by response_id, per the ``load_ledger`` table)
+    get ids above every stored id and are written to the warehouse history,
+    partitioned by UTC observation date and batch. Each batch replaces only its
+    own partitions, so replaying a batch (as a restarted stream does) or
+    rerunning the same records adds nothing.
     """
     ledger = warehouse.read(LEDGER, LEDGER_SCHEMA)
-    old_rejects = warehouse.read(REJECTS, None) if warehouse.exists(REJECTS) else None
-    rejects = response_rejects(raw)
-    if old_rejects is not None:
-        rejects = rejects.join(old_rejects.select("response_id"), "response_id", "left_anti")
-    rejects = rejects.checkpoint()
-    warehouse.append(rejects, REJECTS)
-
-    fresh = silver_rows(raw).join(ledger.select("response_id"), "response_id", "left_anti")
-    stored = history.select("id").unionByName(ledger.select("id"))
+    earlier = ledger.filter(F.col(BATCH) != batch_id)
+    rejects = response_rejects(raw).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    if warehouse.exists(REJECTS):
+        older = warehouse.read(REJECTS).filter(F.col(BATCH) != batch_id)
+        rejects = rejects.join(older.select("response_id"), "response_id", "left_anti")
+    warehouse.replace(rejects, REJECTS, [BATCH])
+
+    fresh = silver_rows(raw).join(earlier.select("response_id"), "response_id", "left_anti")
+    stored = history.select("id").unionByName(earlier.select("id"))
     numbered = with_new_ids(fresh, max_id(stored)).checkpoint()
     rows = check_history_columns(numbered.drop("response_id"))
-    warehouse.append(rows.withColumn("obs_date", day_of("coletado_em")), HISTORY,
-                     partition_by=["obs_date"])
-    warehouse.append(numbered.select("response_id", "id"), LEDGER)
+    warehouse.replace(rows.withColumn("obs_date", day_of("coletado_em"))
+                      .withColumn(BATCH, F.lit(batch_id).cast("bigint")),
+                      HISTORY, ["obs_date", BATCH])
+    warehouse.replace(numbered.select("response_id", "id", F.lit(batch_id).cast("bigint").alias(BATCH)),
+                      LEDGER, [BATCH])
     return rows
 
 

@@ -116,12 +116,14 @@ def touched_days(new_rows: DataFrame) -> DataFrame:
 
 
 def recompute_touched_days(warehouse: Warehouse, new_rows: DataFrame,
-                           name: str = HISTORY) -> DataFrame:
+                           name: str = HISTORY, stored_includes_new: bool = False) -> DataFrame:
     """Daily temperature summary for the city-days touched by ``new_rows``, over the
     stored (date-partitioned) history plus the new rows.
 
     Only partitions of touched dates are read: the date list (bounded by the
     time span) is collected and pushed into the scan as a partition filter.
+    With ``stored_includes_new`` the new rows are already in the stored history
+    and only mark which days to recompute.
     """
     keys = touched_days(new_rows).checkpoint()
     dates = [r[0] for r in keys.select("data").distinct().collect()]
@@ -129,7 +131,8 @@ def recompute_touched_days(warehouse: Warehouse, new_rows: DataFrame,
               .select("id", "city_nome", "coletado_em", "temperatura"))
     fresh = new_rows.select(F.lit(None).cast("bigint").alias("id"), "city_nome", "coletado_em",
                             "temperatura")
-    summary = gold.daily_temperature(stored.unionByName(fresh))
+    rows = stored if stored_includes_new else stored.unionByName(fresh)
+    summary = gold.daily_temperature(rows)
     return summary.join(keys, ["city_nome", "data"], "left_semi")
 
 
