@@ -56,3 +56,23 @@ def fetch_responses(locations: DataFrame, transport: Transport, partitions: int
     if partitions:
         active = active.repartition(partitions)
     return active.mapInPandas(fetch_batches, FETCHED_SCHEMA)
+
+
+def fetch_to_bronze(locations: DataFrame, transport: Transport, warehouse, run_id: int,
+                    partitions: int | None = None, table: str = "raw_responses") -> DataFrame:
+    """Fetch every active place once and append the responses, with status and
+    receipt time, to the warehouse's raw response table; returns the new rows.
+
+    The fetched frame is checkpointed at once so later stages never re-fetch.
+    Response ids continue after the largest stored one.
+    """
+    from skyledger import schemas
+    from skyledger.operators.ids import assign_ids, max_id
+
+    fetched = fetch_responses(locations, transport, partitions).checkpoint(eager=True)
+    stored = warehouse.read(table, schemas.RAW_RESPONSES)
+    rows = (assign_ids(fetched, ["location_id"], max_id(stored, "response_id"), id_col="response_id")
+            .withColumn("run_id", F.lit(int(run_id)).cast("bigint"))
+            .select(*schemas.RAW_RESPONSES.fieldNames()))
+    warehouse.append(rows, table)
+    return rows
