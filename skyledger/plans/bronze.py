@@ -18,7 +18,7 @@ from skyledger.functions.numeric import rounded
 from skyledger.functions.text import place_key
 from skyledger.functions.time import day_of
 from skyledger.operators.ids import assign_ids, max_id
-from skyledger.session import scratch_dir
+from skyledger.session import checkpointed, scratch_dir
 from skyledger.sources import tables
 from skyledger.sources.warehouse import Warehouse
 
@@ -102,7 +102,7 @@ def load_batch(raw: DataFrame, history: DataFrame, warehouse: Warehouse,
 
     fresh = silver_rows(raw).join(earlier.select("response_id"), "response_id", "left_anti")
     stored = history.select("id").unionByName(earlier.select("id"))
-    numbered = with_new_ids(fresh, max_id(stored)).checkpoint()
+    numbered = checkpointed(with_new_ids(fresh, max_id(stored)))
     rows = check_history_columns(numbered.drop("response_id"))
     warehouse.replace(rows.withColumn("obs_date", day_of("coletado_em"))
                       .withColumn(BATCH, F.lit(batch_id).cast("bigint")),
@@ -160,12 +160,12 @@ def payload_profile(raw: DataFrame) -> DataFrame:
     Objects are entered level by level until none remains (one small check per
     nesting level); arrays are not entered.
     """
-    acc = accepted(raw, F.col("_v")).checkpoint()
+    acc = checkpointed(accepted(raw, F.col("_v")))
     total = acc.count()
     level = acc.select("response_id", F.explode(as_object(F.col("_v"))).alias("path", "value"))
     levels = []
     while True:
-        level = level.withColumn("kind", _kind(F.col("value"))).checkpoint()
+        level = checkpointed(level.withColumn("kind", _kind(F.col("value"))))
         levels.append(level.select("response_id", "path", "kind"))
         nested = level.filter(F.col("kind") == "object")
         if not nested.take(1):

@@ -23,6 +23,7 @@ from skyledger.functions.time import day_of, hour_of
 from skyledger.operators.sequence import shift_within
 from skyledger.plans import gold
 from skyledger.sources import tables
+from skyledger.session import checkpointed
 
 CITY, TS = gold.CITY, gold.TS
 QUARTER_START = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
@@ -41,7 +42,7 @@ def climate_clusters(history: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
                                   F.avg("humidity").alias("humidity_mean"),
                                   F.avg("pressure").alias("pressure_mean"))
     features = ["temp_mean", "amplitude_mean", "humidity_mean", "pressure_mean"]
-    cities = means.join(daily, CITY, "left").checkpoint()
+    cities = checkpointed(means.join(daily, CITY, "left"))
     n = cities.count()
     filled = [f"_{c}" for c in features]
     pipeline = Pipeline(stages=[
@@ -94,13 +95,12 @@ def next_observation_forecast(history: DataFrame, cut: dt.datetime = LAST_MONTH_
     feat = (rows.join(city_mean, CITY, "left")
             .join(clim_now, [CITY, "_h"], "left")
             .join(clim_next, [CITY, "_nh"], "left"))
-    feat = (feat.withColumn("_gap_h", (F.unix_seconds("next_at") - F.unix_seconds(TS)) / 3600.0)
+    feat = checkpointed(feat.withColumn("_gap_h", (F.unix_seconds("next_at") - F.unix_seconds(TS)) / 3600.0)
             .withColumn("_d_clim", F.coalesce(F.col("_c_next") - F.col("_c_now"), F.lit(0.0)))
             .withColumn("_to_mean", F.coalesce(F.col("_m") - F.col("temperatura"), F.lit(0.0)))
             .withColumn("_gap_c", F.least(F.col("_gap_h"), F.lit(48.0)))
             .withColumn("_mix", F.col("_to_mean") * F.col("_gap_c") / 48.0)
-            .withColumn("_delta", F.col("actual") - F.col("temperatura"))
-            .checkpoint())
+            .withColumn("_delta", F.col("actual") - F.col("temperatura")))
     inputs = ["_d_clim", "_to_mean", "_mix"]
     lr = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="_x"),
                           LinearRegression(featuresCol="_x", labelCol="_delta",
@@ -132,7 +132,7 @@ def condition_classifier(history: DataFrame, cut: dt.datetime = QUARTER_START) -
         rows = (rows.withColumn(f"_{c}", F.coalesce(F.col(c).cast("double"), F.lit(-999.0)))
                 .withColumn(f"_{c}_missing", F.col(c).isNull().cast("double")))
         cols += [f"_{c}", f"_{c}_missing"]
-    rows = rows.select("id", TS, "weather_main", *cols).checkpoint()
+    rows = checkpointed(rows.select("id", TS, "weather_main", *cols))
     train = rows.filter(_before(cut))
     indexer = StringIndexer(inputCol="weather_main", outputCol="_label").fit(train)
     forest = Pipeline(stages=[

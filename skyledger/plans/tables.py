@@ -17,7 +17,7 @@ from skyledger.functions.time import day_of
 from skyledger.operators.merge import insert_if_absent, upsert
 from skyledger.operators.ids import assign_ids
 from skyledger.plans import bronze, gold
-from skyledger.session import scratch_dir
+from skyledger.session import checkpointed, scratch_dir
 from skyledger.sources import tables
 from skyledger.sources.warehouse import Warehouse
 
@@ -69,7 +69,7 @@ def gold_refresh(history: DataFrame, warehouse: Warehouse) -> DataFrame:
     ensure_tables(warehouse)
     used = ["id", "city_nome", "coletado_em", "temperatura", "feels_like", "pressure",
             "weather_main", "weather_description"]
-    silver = gold.observations(history).select(*used).checkpoint()
+    silver = checkpointed(gold.observations(history).select(*used))
     for name, transform, how in GOLD_ORDER:
         merge_summary(warehouse, name, transform(silver), how)
     counts = [(name, warehouse.read(name).count()) for name, _, _ in GOLD_ORDER]
@@ -125,7 +125,7 @@ def recompute_touched_days(warehouse: Warehouse, new_rows: DataFrame,
     With ``stored_includes_new`` the new rows are already in the stored history
     and only mark which days to recompute.
     """
-    keys = touched_days(new_rows).checkpoint()
+    keys = checkpointed(touched_days(new_rows))
     dates = [r[0] for r in keys.select("data").distinct().collect()]
     stored = (warehouse.read(name).filter(F.col(PARTITION).isin(dates))
               .select("id", "city_nome", "coletado_em", "temperatura"))
@@ -183,8 +183,8 @@ def run_touched_days_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse(spark)
     write_history_by_date(tables.history(spark, data_dir), warehouse)
     import_table(warehouse, tables.daily_store(spark, data_dir), DAILY_STORE)
-    new_rows = new_observations(tables.raw_responses(spark, data_dir)).checkpoint()
-    recomputed = recompute_touched_days(warehouse, new_rows).checkpoint()
+    new_rows = checkpointed(new_observations(tables.raw_responses(spark, data_dir)))
+    recomputed = checkpointed(recompute_touched_days(warehouse, new_rows))
     target = warehouse.read(DAILY_STORE, schemas.DAILY_STORE)
     warehouse.replace(upsert(target, recomputed, ["city_nome", "data"])
                       .select(*schemas.DAILY_STORE.fieldNames()), DAILY_STORE)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,3 +58,10 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """Reliable checkpoint of ``df`` (cuts lineage; survives executor loss),
+    written under the shared checkpoint root."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=eager)

@@ -13,6 +13,7 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from skyledger.session import checkpointed
 
 Transport = Callable[[str], tuple[int, str]]
 
@@ -69,7 +70,7 @@ def fetch_to_bronze(locations: DataFrame, transport: Transport, warehouse, run_i
     from skyledger import schemas
     from skyledger.operators.ids import assign_ids, max_id
 
-    fetched = fetch_responses(locations, transport, partitions).checkpoint(eager=True)
+    fetched = checkpointed(fetch_responses(locations, transport, partitions), eager=True)
     stored = warehouse.read(table, schemas.RAW_RESPONSES)
     rows = (assign_ids(fetched, ["location_id"], max_id(stored, "response_id"), id_col="response_id")
             .withColumn("run_id", F.lit(int(run_id)).cast("bigint"))

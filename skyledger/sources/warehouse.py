@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from skyledger.session import checkpointed
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
@@ -50,7 +52,7 @@ class Warehouse:
         replaces. With ``partition_by``, only partitions present in ``df`` are
         replaced (dynamic partition overwrite); other partitions stay.
         """
-        stable = df.checkpoint(eager=True)
+        stable = checkpointed(df, eager=True)
         writer = stable.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
