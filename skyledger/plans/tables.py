@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger import schemas
 from skyledger.functions.json import field, epoch_field
@@ -38,7 +39,7 @@ GOLD_ORDER = [
 def ensure_tables(warehouse: Warehouse) -> DataFrame:
     """Create the history and the five summary tables if absent."""
     spark = warehouse.spark
-    history_schema = schemas.HISTORY.add(PARTITION, "date")
+    history_schema = T.StructType([*schemas.HISTORY.fields, T.StructField(PARTITION, T.DateType())])
     rows = [(HISTORY, warehouse.create_if_absent(HISTORY, history_schema, [PARTITION]),
              len(schemas.HISTORY.fields), warehouse.path(HISTORY))]
     for name, (schema, _keys) in schemas.GOLD_TABLES.items():
