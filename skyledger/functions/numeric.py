@@ -2,26 +2,13 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions._util import col_of
 
 _LIMIT = 1e11
-_SPLIT = 134217729.0  # 2**27 + 1, Dekker's splitting constant for doubles
-
-
-def _two_product_error(a: Column, b: Column, p: Column) -> Column:
-    """Rounding error of the double product ``p = a * b`` (Dekker): a*b == p + error exactly."""
-    ca = F.lit(_SPLIT) * a
-    a_hi = ca - (ca - a)
-    a_lo = a - a_hi
-    cb = F.lit(_SPLIT) * b
-    b_hi = cb - (cb - b)
-    b_lo = b - b_hi
-    return (((a_hi * b_hi - p) + a_hi * b_lo) + a_lo * b_hi) + a_lo * b_lo
+_SPLIT = 134217729.0  # 2**27 + 1, Dekker's constant for splitting a double in halves
 
 
 def round2(c: Column | str) -> Column:
@@ -29,33 +16,34 @@ def round2(c: Column | str) -> Column:
 
     The mean of 20.06 and 20.07 is the double 20.064999999999998; at 15 significant
     digits that is 20.065, which rounds to 20.07 (plain ``F.round`` gives 20.06).
+    Conversely 0.52499999999999947 stays below the tie at 15 digits and gives 0.52,
+    where rounding the shortest decimal string would give 0.53.
 
-    Spark has no exact decimal view of a double (casts go through the shortest
-    decimal string, which rounds 0.52499999999999947 up at the 15th digit), so
-    the rule is decided exactly with double arithmetic: let ``t`` be the tie
-    between the two 2-decimal neighbours of ``x`` and ``S`` the power of ten that
-    makes ``t``'s 15th significant digit the units digit. The 15-digit rounding of
-    ``x`` equals ``t`` iff ``|x*S - t*S| < 0.5``; ``x*S`` is evaluated exactly as a
-    product plus its rounding error, and ``t*S`` is an exact integer. Everything
-    stays a JVM expression. Magnitudes beyond 1e11 use plain rounding.
+    The rule is decided exactly in double arithmetic, with no decimal types:
+    ``p = x * 100`` plus its exact rounding error ``err`` (Dekker: ``x`` split in
+    two 26-bit halves, each times 100 is exact) give ``x * 100`` exactly. With
+    ``k = floor(p)`` the candidate tie is ``k + 0.5``; the 15-digit rounding of
+    ``x`` lands on that tie iff ``|x*100 - (k + 0.5)|`` is below half a 15th-digit
+    unit (scaled by 100). Otherwise the side of the tie decides. Magnitudes
+    beyond 1e11 use plain rounding.
 
     Apply it in a projection after an aggregate (see :func:`rounded`), not inside
-    ``agg``: a projection evaluates the shared sub-expressions once.
+    ``agg``, so the aggregate result is computed once.
     """
     x = col_of(c)
-    d = x.cast("decimal(30,18)")
-    lower = (F.floor(d * 100) / 100).cast("decimal(30,18)")
-    tie = (lower + F.lit(Decimal("0.005"))).cast("double")
-    exponent = F.floor(F.log10(F.abs(tie))).cast("int")
-    # StrictMath.pow is exact when the power of ten is representable (<= 1e22).
-    scale = F.pow(F.lit(10.0), F.least(F.lit(22), F.lit(14) - exponent))
-    scaled_tie = F.round(tie * scale, 0)
-    product = x * scale
-    z = (product - scaled_tie) + _two_product_error(x, scale, product)
-    up = (lower + F.lit(Decimal("0.01"))).cast("double")
-    down = lower.cast("double")
-    exact = (F.when(z > 0.5, up).when(z < -0.5, down)
-             .otherwise(F.when(tie > 0, up).otherwise(down)))
+    p = x * 100.0
+    split = F.lit(_SPLIT) * x
+    x_hi = split - (split - x)
+    x_lo = x - x_hi
+    err = (x_hi * 100.0 - p) + x_lo * 100.0
+    k = F.floor(p).cast("double")
+    tie = k + 0.5
+    z = (p - tie) + err
+    half_unit = F.lit(5.0) * F.pow(F.lit(10.0), F.floor(F.log10(F.abs(tie))) - 15)
+    up = (k + 1.0) / 100.0
+    down = k / 100.0
+    exact = (F.when(z > half_unit, up).when(z < -half_unit, down)
+             .when(tie > 0, up).otherwise(down))
     return (F.when(x.isNull(), F.lit(None).cast("double"))
             .when(F.abs(x) < F.lit(_LIMIT), exact)
             .otherwise(F.round(x, 2)))
