@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions._util import col_of
 from skyledger.functions.labels import cloud_label, status_label
-from skyledger.functions.text import blank_trim
 
 HTTP_ERROR = "http_error"
 EMPTY = "empty"
@@ -48,8 +47,9 @@ def reject_reason(status: Column | str, body: Column | str, v: Column) -> Column
     b = col_of(body)
     obj = as_object(v)
     arr = as_array(v)
-    blank = blank_trim(b) == ""
-    ends_as_object = F.regexp_like(b, F.lit(r"\}\s*$"))
+    blank = F.regexp_like(b, F.lit(r"^\s*$"))
+    # Only the tail is searched, so long bodies cost no full regex scan.
+    ends_as_object = F.regexp_like(F.substring(b, -256, 256), F.lit(r"\}\s*$"))
     return (F.when(col_of(status) != 200, F.lit(HTTP_ERROR))
             .when(blank | (F.size(obj) == 0) | (F.size(arr) == 0), F.lit(EMPTY))
             .when(v.isNull() | obj.isNull() | ~ends_as_object, F.lit(MALFORMED)))

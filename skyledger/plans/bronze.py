@@ -18,6 +18,7 @@ from skyledger.functions.numeric import rounded
 from skyledger.functions.text import place_key
 from skyledger.functions.time import day_of
 from skyledger.operators.ids import assign_ids, max_id
+from skyledger.operators.parallel import spread
 from skyledger.session import checkpointed, scratch_dir
 from skyledger.sources import tables
 from skyledger.sources.warehouse import Warehouse
@@ -28,29 +29,36 @@ LATE_SECONDS = 3600
 def classified(raw: DataFrame) -> DataFrame:
     """Raw rows with the parsed body ``_v`` and ``reason`` (null when accepted)."""
     v = parse_body("body")
-    return (raw.withColumn("_v", v)
+    return (spread(raw).withColumn("_v", v)
             .withColumn("reason", reject_reason("status", "body", F.col("_v"))))
 
 
+def _deduplicated(raw: DataFrame, *cols) -> DataFrame:
+    """One row per response_id with ``reason`` and ``cols`` (expressions over the
+    parsed body ``_v`` and raw columns). Filtering on ``reason`` happens after the
+    de-duplication, so the body is parsed exactly once, in parallel, instead of
+    once more for a filter pushed down to the scan."""
+    return (classified(raw).select("response_id", "reason", *cols)
+            .dropDuplicates(["response_id"]))
+
+
 def accepted(raw: DataFrame, *cols) -> DataFrame:
     """Accepted records, one per response_id, projected to ``cols`` (expressions
     over the parsed body ``_v`` and the raw columns)."""
-    c = classified(raw).filter(F.col("reason").isNull())
-    return c.select("response_id", *cols).dropDuplicates(["response_id"])
+    return _deduplicated(raw, *cols).filter(F.col("reason").isNull()).drop("reason")
 
 
 def response_rejects(raw: DataFrame) -> DataFrame:
     """Every response that cannot become an observation, with its first reason."""
-    return (classified(raw).filter(F.col("reason").isNotNull())
-            .select("response_id", "location", "status", "fetched_at", "reason")
-            .dropDuplicates(["response_id"]))
+    return (_deduplicated(raw, "location", "status", "fetched_at")
+            .filter(F.col("reason").isNotNull())
+            .select("response_id", "location", "status", "fetched_at", "reason"))
 
 
 def silver_rows(raw: DataFrame) -> DataFrame:
     """Accepted records flattened to the 32 history columns (id still null),
     keyed by response_id."""
-    c = classified(raw).filter(F.col("reason").isNull())
-    return c.select("response_id", *silver_columns(F.col("_v"))).dropDuplicates(["response_id"])
+    return accepted(raw, *silver_columns(F.col("_v")))
 
 
 def check_history_columns(df: DataFrame) -> DataFrame:

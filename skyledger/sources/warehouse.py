@@ -39,8 +39,14 @@ class Warehouse:
             raise FileNotFoundError(self.path(name))
         return self.spark.createDataFrame([], schema)
 
+    @staticmethod
+    def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Group rows of a table partition into few tasks before writing; adaptive
+        execution splits a skewed (hot) partition and merges small ones."""
+        return df.hint("rebalance", *partition_by) if partition_by else df
+
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        writer = df.write.mode("append")
+        writer = self._balanced(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -53,7 +59,7 @@ class Warehouse:
         replaced (dynamic partition overwrite); other partitions stay.
         """
         stable = checkpointed(df, eager=True)
-        writer = stable.write.mode("overwrite")
+        writer = self._balanced(stable, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name))
