@@ -22,14 +22,17 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> None:
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           id_col: str = "id") -> DataFrame:
+           id_col: str = "id", source_is_grouped: bool = False) -> DataFrame:
     """Insert new keys, overwrite every value column of existing ones, delete nothing.
 
     A null in the source overwrites a stored value. Existing rows keep their id;
     new rows get distinct ids above every target id. The source must not repeat
-    a key; a repeat raises before anything is computed for the target.
+    a key; a repeat raises before anything is computed for the target. Pass
+    ``source_is_grouped`` when the source is an aggregate grouped by exactly
+    ``keys`` (unique by construction), which skips that check's extra pass.
     """
-    check_unique(source, keys)
+    if not source_is_grouped:
+        check_unique(source, keys)
     values = [c for c in source.columns if c not in keys and c != id_col]
     t = target.select(*keys, id_col, *[F.col(c).alias(f"_t_{c}") for c in values])
     s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in values],

@@ -53,7 +53,8 @@ def merge_summary(warehouse: Warehouse, name: str, source: DataFrame, how: str)
     target = warehouse.read(name, schema)
     source = source.select(*[c for c in schema.fieldNames() if c != "id"])
     if how == "upsert":
-        merged = upsert(target, source, keys)
+        # Every summary is a group-by on its key, so the source cannot repeat one.
+        merged = upsert(target, source, keys, source_is_grouped=True)
     else:
         fresh = source.join(target.select(*keys), keys, "left_anti")
         start = target.agg(F.max("id")).first()[0] or 0
