@@ -238,6 +238,24 @@ def hourly_temperature_fill(history: DataFrame) -> DataFrame:
         F.col("_mean").isNull().alias("filled"))
 
 
+def daily_humidity_summary(history: DataFrame) -> DataFrame:
+    """Per city and UTC day: rounded mean, highest and lowest relative humidity,
+    the number of readings and the UTC hour of the most humid reading (earliest,
+    then lowest id, on ties; null when the day has no reading)."""
+    h = F.col("humidity")
+    wettest = F.min_by(hour_of(TS), F.struct(h.isNull(), -h, F.col(TS), F.col("id")))
+    daily = (observations(history)
+             .groupBy(CITY, day_of(TS).alias("data"))
+             .agg(F.avg(h).alias("humidity_mean"), F.max(h).alias("humidity_max"),
+                  F.min(h).alias("humidity_min"), F.count(h).alias("readings"),
+                  wettest.alias("_wettest")))
+    return rounded(daily.select(CITY, "data", "humidity_mean", "humidity_max", "humidity_min",
+                                "readings",
+                                F.when(F.col("readings") > 0, F.col("_wettest"))
+                                .alias("hora_mais_umida")),
+                   "humidity_mean")
+
+
 def column_profile(history: DataFrame) -> DataFrame:
     """Name, position, type and non-null count of every column, in one pass."""
     counts = history.agg(F.count(F.lit(1)).alias("_rows"),
@@ -307,6 +325,7 @@ run_wind_summary = _on_history(wind_summary)
 run_heat_wave_streaks = _on_history(heat_wave_streaks)
 run_temperature_anomalies = _on_history(temperature_anomalies)
 run_hourly_temperature_fill = _on_history(hourly_temperature_fill)
+run_daily_humidity_summary = _on_history(daily_humidity_summary)
 run_column_profile = _on_history(column_profile)
 run_history_preview = _on_history(history_preview)
 run_approx_temperature_quantiles = _on_history(approx_temperature_quantiles)
@@ -483,3 +502,15 @@ FROM p JOIN n ON n.city_nome = p.city_nome AND n.hs = p.hs
 """
 
 HISTORY_PREVIEW_SQL = "SELECT * FROM weather_history ORDER BY id LIMIT 5"
+
+DAILY_HUMIDITY_SUMMARY_SQL = f"""
+WITH o AS (SELECT *, {_DAY} AS data, {_HOUR} AS hora FROM {_OBS}),
+s AS (SELECT city_nome, data, {_R2.format(x='avg(humidity)')} AS humidity_mean,
+             max(humidity) AS humidity_max, min(humidity) AS humidity_min,
+             count(humidity) AS readings FROM o GROUP BY 1, 2),
+w AS (SELECT city_nome, data, hora,
+             row_number() OVER (PARTITION BY city_nome, data
+                                ORDER BY humidity DESC NULLS LAST, coletado_em, id) AS rn FROM o)
+SELECT s.*, CASE WHEN s.readings > 0 THEN w.hora END AS hora_mais_umida
+FROM s JOIN w ON w.city_nome = s.city_nome AND w.data = s.data AND w.rn = 1
+"""
