@@ -257,7 +257,11 @@ def reject_monitor(raw: DataFrame) -> DataFrame:
 # Jobs over a data folder.
 
 def run_response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return response_rejects(tables.raw_responses(spark, data_dir))
+    """Write the quarantine side table of the folder's raw responses to a fresh
+    warehouse and return it as stored; the history is not touched."""
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    warehouse.replace(response_rejects(tables.raw_responses(spark, data_dir)), REJECTS)
+    return warehouse.read(REJECTS).select("response_id", "location", "status", "fetched_at", "reason")
 
 
 def run_rejects_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
