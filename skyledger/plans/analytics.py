@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger import schemas
-from skyledger.functions.labels import WIND_SECTORS, cloud_label, trend_label, wind_sector_index
+from skyledger.functions.labels import WIND_SECTORS, cloud_label, wind_sector_index
 from skyledger.functions.numeric import rounded
 from skyledger.functions.text import normal_form_udf
 from skyledger.functions.time import day_of, hour_of, hour_start, month_of, offset_hour, seconds_between

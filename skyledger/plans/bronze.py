@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.json import (ACCEPTED, as_array, as_object, field, outcome,
+from skyledger.functions.json import (as_array, as_object, field, outcome,
                                       parse_body, reject_reason, silver_columns)
 from skyledger.functions.numeric import rounded
 from skyledger.functions.text import place_key

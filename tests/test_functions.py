@@ -4,7 +4,6 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.functions import labels
 from skyledger.functions.json import parse_body, reject_reason, silver_columns

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from skyledger.plans import gold
-from tests.fixtures import SERIES, history_df, replace_row, ts
+from tests.fixtures import SERIES, history_df, replace_row
 
 D19, D20, D21 = dt.date(2026, 3, 19), dt.date(2026, 3, 20), dt.date(2026, 3, 21)
 

@@ -5,7 +5,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.functions.time import day_of
 from skyledger.operators.ids import assign_ids

@@ -5,7 +5,6 @@ import json
 import unicodedata
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas

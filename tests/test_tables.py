@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger import schemas
 from skyledger.operators.merge import DuplicateKeyError, insert_if_absent, upsert
 from skyledger.plans import bronze, tables
 from skyledger.session import scratch_dir
