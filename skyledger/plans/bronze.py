@@ -102,21 +102,30 @@ def load_batch(raw: DataFrame, history: DataFrame, warehouse: Warehouse,
     """
     ledger = warehouse.read(LEDGER, LEDGER_SCHEMA)
     earlier = ledger.filter(F.col(BATCH) != batch_id)
-    rejects = response_rejects(raw).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    # One parse per record: reason, reject columns and the history columns
+    # together, de-duplicated and checkpointed, then split.
+    parsed = checkpointed(_deduplicated(raw, "location", "status", "fetched_at",
+                                        *silver_columns(F.col("_v"))))
+    rejects = (parsed.filter(F.col("reason").isNotNull())
+               .select("response_id", "location", "status", "fetched_at", "reason")
+               .withColumn(BATCH, F.lit(batch_id).cast("bigint")))
     if warehouse.exists(REJECTS):
         older = warehouse.read(REJECTS).filter(F.col(BATCH) != batch_id)
         rejects = rejects.join(older.select("response_id"), "response_id", "left_anti")
     warehouse.replace(rejects, REJECTS, [BATCH])
 
-    fresh = silver_rows(raw).join(earlier.select("response_id"), "response_id", "left_anti")
+    fresh = (parsed.filter(F.col("reason").isNull())
+             .select("response_id", *schemas.HISTORY_COLUMNS)
+             .join(earlier.select("response_id"), "response_id", "left_anti"))
     stored = history.select("id").unionByName(earlier.select("id"))
     numbered = checkpointed(with_new_ids(fresh, max_id(stored)))
     rows = check_history_columns(numbered.drop("response_id"))
+    # ``numbered`` is checkpointed, so neither write reads the tables it replaces.
     warehouse.replace(rows.withColumn("obs_date", day_of("coletado_em"))
                       .withColumn(BATCH, F.lit(batch_id).cast("bigint")),
-                      HISTORY, ["obs_date", BATCH])
+                      HISTORY, ["obs_date", BATCH], checkpointed_input=True)
     warehouse.replace(numbered.select("response_id", "id", F.lit(batch_id).cast("bigint").alias(BATCH)),
-                      LEDGER, [BATCH])
+                      LEDGER, [BATCH], checkpointed_input=True)
     return rows
 
 

@@ -51,14 +51,16 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
+                checkpointed_input: bool = False) -> None:
         """Write ``df`` as the table's new content.
 
         The input is checkpointed first, so the write never reads the files it
-        replaces. With ``partition_by``, only partitions present in ``df`` are
-        replaced (dynamic partition overwrite); other partitions stay.
+        replaces (skipped when the caller passes an already checkpointed frame).
+        With ``partition_by``, only partitions present in ``df`` are replaced
+        (dynamic partition overwrite); other partitions stay.
         """
-        stable = checkpointed(df, eager=True)
+        stable = df if checkpointed_input else checkpointed(df, eager=True)
         writer = self._balanced(stable, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
