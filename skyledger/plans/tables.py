@@ -49,9 +49,13 @@ def ensure_tables(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_summary(warehouse: Warehouse, name: str, source: DataFrame, how: str) -> None:
+    """Merge ``source`` into the summary table ``name``, creating it if missing."""
     schema, keys = schemas.GOLD_TABLES[name]
-    target = warehouse.read(name, schema)
     source = source.select(*[c for c in schema.fieldNames() if c != "id"])
+    if not warehouse.exists(name):
+        warehouse.replace(assign_ids(source, keys, 0).select(*schema.fieldNames()), name)
+        return
+    target = warehouse.read(name, schema)
     if how == "upsert":
         # Every summary is a group-by on its key, so the source cannot repeat one.
         merged = upsert(target, source, keys, source_is_grouped=True)
@@ -63,12 +67,11 @@ def merge_summary(warehouse: Warehouse, name: str, source: DataFrame, how: str)
 
 
 def gold_refresh(history: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Create missing tables, then merge each summary in a fixed order.
+    """Merge each summary in a fixed order, creating missing tables on the way.
 
     The history projection is checkpointed once and feeds all five merges.
     Stored pressure-trend rows are never changed; a second refresh changes nothing.
     """
-    ensure_tables(warehouse)
     used = ["id", "city_nome", "coletado_em", "temperatura", "feels_like", "pressure",
             "weather_main", "weather_description"]
     silver = checkpointed(gold.observations(history).select(*used))

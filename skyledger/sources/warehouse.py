@@ -60,7 +60,9 @@ class Warehouse:
         With ``partition_by``, only partitions present in ``df`` are replaced
         (dynamic partition overwrite); other partitions stay.
         """
-        stable = df if checkpointed_input else checkpointed(df, eager=True)
+        # A table that does not exist yet cannot be read by ``df``.
+        fresh_table = not self.exists(name)
+        stable = df if checkpointed_input or fresh_table else checkpointed(df, eager=True)
         writer = self._balanced(stable, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
