@@ -332,7 +332,7 @@ run_approx_distinct_descriptions = _on_history(approx_distinct_descriptions)
 run_approx_active_hours = _on_history(approx_active_hours)
 
 
-# Reference SQL (DuckDB dialect) for the queries whose result is fully stated.
+# Expected-result SQL (DuckDB dialect) for the queries whose result is fully stated.
 
 _R2 = "round(cast(printf('%.14e', {x}) as decimal(38,18)), 2)::double"
 _DAY = "cast(timezone('UTC', coletado_em) as date)"

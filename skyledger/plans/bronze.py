@@ -325,7 +325,7 @@ def run_silver_load_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(appended, stored + appended)], "appended bigint, total bigint")
 
 
-# Reference SQL (DuckDB dialect). ``_accepted`` is every distinct response with
+# Expected-result SQL (DuckDB dialect). ``_accepted`` is every distinct response with
 # its outcome; payload fields are read with json_extract_string and TRY_CAST.
 
 _OUTCOME_SQL = """

@@ -188,7 +188,7 @@ def run_city_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_day_profile(tables.history(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what each summary returns, used by the
+# Expected-result SQL (DuckDB dialect) stating what each summary returns, used by the
 # tests as an independent formulation: top-1 picks by ROW_NUMBER, not min_by.
 
 R2_SQL = "round(cast(printf('%.14e', {x}) as decimal(38,18)), 2)::double"

@@ -1,9 +1,9 @@
 """Learned models over the observation history (Spark MLlib, JVM-side).
 
 Each model trains on an earlier period and is evaluated on a later one, so a
-prediction never uses what it predicts. Where a simple reference (persistence,
+prediction never uses what it predicts. Where a simple baseline (persistence,
 the most frequent label) must not be beaten by a worse model, a validation slice
-of the training period decides between the model and that reference.
+of the training period decides between the model and that baseline.
 """
 
 from __future__ import annotations

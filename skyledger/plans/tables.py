@@ -201,7 +201,7 @@ def run_condition_pattern_refresh(spark: SparkSession, data_dir: str) -> DataFra
     return refresh_condition_pattern(tables.history(spark, data_dir), new_rows, _warehouse(spark))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 
 PARTITIONED_HISTORY_WRITE_SQL = """
 SELECT cast(timezone('UTC', coletado_em) AS date) AS obs_date, count(*) AS rows

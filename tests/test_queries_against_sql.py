@@ -1,4 +1,4 @@
-"""Every library query that has reference SQL, compared with DuckDB at sf0.01
+"""Every library query that has expected-result SQL, compared with DuckDB at sf0.01
 and on the copy with odd rows (nulls, repeated rows and keys)."""
 
 import pytest
