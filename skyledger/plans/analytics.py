@@ -154,6 +154,17 @@ def daylight_hours(history: DataFrame) -> DataFrame:
                     .alias("daylight_minutes"), "observations"))
 
 
+def sunrise_drift(history: DataFrame) -> DataFrame:
+    """Per place and sunrise: daylight minutes and the change since the place's
+    previous sunrise, to spot wrong stored sunrise or sunset times. Runs on the
+    daylight aggregate (one row per place and sunrise, bounded by the span)."""
+    daily = daylight_hours(history)
+    prev = F.lag("daylight_minutes").over(Window.partitionBy("city_id").orderBy("nascer_sol"))
+    return daily.select("city_id", "nascer_sol", "daylight_minutes",
+                        prev.alias("previous_minutes"),
+                        (F.col("daylight_minutes") - prev).alias("change_minutes"))
+
+
 def wind_summary(history: DataFrame) -> DataFrame:
     """Mean speed, strongest gust and prevailing sector per city and UTC day.
 
@@ -325,6 +336,7 @@ run_heat_wave_streaks = _on_history(heat_wave_streaks)
 run_temperature_anomalies = _on_history(temperature_anomalies)
 run_hourly_temperature_fill = _on_history(hourly_temperature_fill)
 run_daily_humidity_summary = _on_history(daily_humidity_summary)
+run_sunrise_drift = _on_history(sunrise_drift)
 run_column_profile = _on_history(column_profile)
 run_history_preview = _on_history(history_preview)
 run_approx_temperature_quantiles = _on_history(approx_temperature_quantiles)
@@ -513,3 +525,11 @@ w AS (SELECT city_nome, data, hora,
 SELECT s.*, CASE WHEN s.readings > 0 THEN w.hora END AS hora_mais_umida
 FROM s JOIN w ON w.city_nome = s.city_nome AND w.data = s.data AND w.rn = 1
 """
+
+SUNRISE_DRIFT_SQL = DAYLIGHT_HOURS_SQL.replace("SELECT city_id", "WITH d AS (SELECT city_id", 1) + """)
+SELECT city_id, nascer_sol, daylight_minutes,
+       lag(daylight_minutes) OVER (PARTITION BY city_id ORDER BY nascer_sol) AS previous_minutes,
+       daylight_minutes - lag(daylight_minutes) OVER (PARTITION BY city_id ORDER BY nascer_sol)
+         AS change_minutes
+FROM d
+"""
