@@ -4,6 +4,7 @@ the edge cases around nulls, ties, duplicates, zones and several cities."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans import gold
 from tests.fixtures import SERIES, history_df, replace_row
@@ -114,3 +115,15 @@ def test_empty_history(spark):
     for transform in (gold.daily_temperature, gold.thermal_amplitude, gold.pressure_trend,
                       gold.condition_pattern, gold.feels_like_gap):
         assert transform(empty).count() == 0
+
+
+def test_local_amplitude_uses_each_place_zone(spark):
+    # Made-up places: city id 1 twice (lowest location_id wins), no row for id 2.
+    places = spark.createDataFrame(
+        [(5, 1, "America/Sao_Paulo"), (9, 1, "Asia/Tokyo")],
+        "location_id long, city_id int, timezone_name string")
+    a = history_df(spark, SERIES, "city_a").withColumn("city_id", F.lit(1))
+    b = history_df(spark, SERIES, "city_b").withColumn("city_id", F.lit(2))
+    out = by_key(gold.thermal_amplitude_local(a.unionByName(b), places), "city_nome", "data")
+    assert out[("city_a", D19)]["hora_mais_fria"] == 22   # 01:00 UTC is 22:00 in Sao Paulo
+    assert out[("city_b", D20)]["hora_mais_fria"] == 1    # no place: UTC
