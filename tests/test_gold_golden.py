@@ -127,3 +127,15 @@ def test_local_amplitude_uses_each_place_zone(spark):
     out = by_key(gold.thermal_amplitude_local(a.unionByName(b), places), "city_nome", "data")
     assert out[("city_a", D19)]["hora_mais_fria"] == 22   # 01:00 UTC is 22:00 in Sao Paulo
     assert out[("city_b", D20)]["hora_mais_fria"] == 1    # no place: UTC
+
+
+def test_gap_of_exactly_three_hours_is_not_listed(spark):
+    from skyledger.plans import analytics
+
+    # Made-up times: gaps of 3 h (not listed), 3 h 1 s and 0 s (repeated instant).
+    series = [(1, "2026-03-19 00:00:00", 20.0, 20.0, 1010, "Clear", "x"),
+              (2, "2026-03-19 03:00:00", 20.0, 20.0, 1010, "Clear", "x"),
+              (3, "2026-03-19 06:00:01", 20.0, 20.0, 1010, "Clear", "x"),
+              (4, "2026-03-19 06:00:01", 20.0, 20.0, 1010, "Clear", "x")]
+    rows = analytics.observation_gaps(history_df(spark, series)).collect()
+    assert [(r.gap_start.hour, r.gap_end.hour, r.gap_seconds) for r in rows] == [(3, 6, 10801)]
