@@ -115,3 +115,11 @@ def test_normal_form_is_a_fixed_point():
         once = normal_form(text)
         assert normal_form(once) == once
     assert normal_form("céu  LIMPO ") == normal_form("céu limpo")
+
+
+@pytest.mark.parametrize("deg,sector", [(0, "N"), (22, "N"), (23, "NE"), (67, "NE"), (68, "E"),
+                                        (337, "NW"), (338, "N"), (359, "N"), (360, None),
+                                        (-1, None), (None, None)])
+def test_wind_sectors(spark, deg, sector):
+    idx = spark.createDataFrame([(deg,)], "d int").select(labels.wind_sector_index("d")).first()[0]
+    assert (None if idx is None else labels.WIND_SECTORS[idx]) == sector
