@@ -139,3 +139,13 @@ def test_gap_of_exactly_three_hours_is_not_listed(spark):
               (4, "2026-03-19 06:00:01", 20.0, 20.0, 1010, "Clear", "x")]
     rows = analytics.observation_gaps(history_df(spark, series)).collect()
     assert [(r.gap_start.hour, r.gap_end.hour, r.gap_seconds) for r in rows] == [(3, 6, 10801)]
+
+
+def test_heat_wave_needs_three_consecutive_hot_days(spark):
+    from skyledger.plans import analytics
+
+    # Made-up daily peaks: 19-21 hot (a run), 22 missing, 23-24 hot (too short).
+    days = ["2026-03-19", "2026-03-20", "2026-03-21", "2026-03-23", "2026-03-24"]
+    series = [(i + 1, f"{d} 15:00:00", 32.0 + i, 30.0, 1010, "Clear", "x") for i, d in enumerate(days)]
+    rows = analytics.heat_wave_streaks(history_df(spark, series)).collect()
+    assert [(r.start_date, r.end_date, r.days, r.peak) for r in rows] == [(D19, D21, 3, 34.0)]
