@@ -123,3 +123,13 @@ def test_normal_form_is_a_fixed_point():
 def test_wind_sectors(spark, deg, sector):
     idx = spark.createDataFrame([(deg,)], "d int").select(labels.wind_sector_index("d")).first()[0]
     assert (None if idx is None else labels.WIND_SECTORS[idx]) == sector
+
+
+def test_round2_edge_values(spark):
+    df = spark.createDataFrame([(1, None), (2, float("nan")), (3, 123456789012.345), (4, -0.004)],
+                               "i int, x double")
+    got = {r.i: r.x for r in rounded(df, "x").collect()}
+    assert got[1] is None
+    assert got[2] != got[2]  # NaN stays NaN
+    assert got[3] == 123456789012.35
+    assert got[4] == 0.0
