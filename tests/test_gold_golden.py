@@ -149,3 +149,14 @@ def test_heat_wave_needs_three_consecutive_hot_days(spark):
     series = [(i + 1, f"{d} 15:00:00", 32.0 + i, 30.0, 1010, "Clear", "x") for i, d in enumerate(days)]
     rows = analytics.heat_wave_streaks(history_df(spark, series)).collect()
     assert [(r.start_date, r.end_date, r.days, r.peak) for r in rows] == [(D19, D21, 3, 34.0)]
+
+
+def test_hottest_cities_rank_ties_by_name(spark):
+    from skyledger.plans import analytics
+
+    # Made-up peaks on one day: b and a tie at 30, c is hotter.
+    rows = (history_df(spark, [(1, "2026-03-19 12:00:00", 30.0, 30.0, 1010, "Clear", "x")], "b")
+            .unionByName(history_df(spark, [(2, "2026-03-19 13:00:00", 30.0, 30.0, 1010, "Clear", "x")], "a"))
+            .unionByName(history_df(spark, [(3, "2026-03-19 14:00:00", 31.0, 30.0, 1010, "Clear", "x")], "c")))
+    out = sorted((r.rank, r.city_nome) for r in analytics.hottest_cities_daily(rows).collect())
+    assert out == [(1, "c"), (2, "a"), (3, "b")]
