@@ -8,7 +8,7 @@ as that number and a missing field is null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
@@ -20,12 +20,22 @@ EMPTY = "empty"
 MALFORMED = "malformed"
 ACCEPTED = "accepted"
 
+_END = "end of body"
+
 _EPOCH_COLUMNS = {"coletado_em", "nascer_sol", "por_sol"}
 
 
 def parse_body(body: Column | str) -> Column:
-    """The body as a VARIANT, null when it is not a JSON document."""
-    return F.try_parse_json(col_of(body))
+    """The body as a VARIANT, null when it is not exactly one JSON document.
+
+    The parser stops after the first document. The body is therefore read as the
+    first of two elements of an array, whose last one shows that nothing else came
+    between. Of repeated keys in an object, the last one counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.try_parse_json(F.concat(F.lit("["), col_of(body), F.lit(f',"{_END}"]')))
+    complete = (F.size(as_array(whole)) == 2) & (F.try_variant_get(whole, "$[1]", "string") == _END)
+    return F.when(complete, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def as_object(v: Column) -> Column:
@@ -48,11 +58,9 @@ def reject_reason(status: Column | str, body: Column | str, v: Column) -> Column
     obj = as_object(v)
     arr = as_array(v)
     blank = F.regexp_like(b, F.lit(r"^\s*$"))
-    # Only the tail is searched, so long bodies cost no full regex scan.
-    ends_as_object = F.regexp_like(F.substring(b, -256, 256), F.lit(r"\}\s*$"))
     return (F.when(col_of(status) != 200, F.lit(HTTP_ERROR))
             .when(blank | (F.size(obj) == 0) | (F.size(arr) == 0), F.lit(EMPTY))
-            .when(v.isNull() | obj.isNull() | ~ends_as_object, F.lit(MALFORMED)))
+            .when(v.isNull() | obj.isNull(), F.lit(MALFORMED)))
 
 
 def outcome(status: Column | str, body: Column | str, v: Column) -> Column:
@@ -61,8 +69,12 @@ def outcome(status: Column | str, body: Column | str, v: Column) -> Column:
 
 
 def field(v: Column, path: str, typ: str) -> Column:
-    """A payload field by JSON path, cast to ``typ``; null when missing or not castable."""
-    return F.try_variant_get(v, path, typ)
+    """A payload field by JSON path, cast to ``typ``; null when missing or not castable.
+    Text such as "12.0" or "1.2e1" is read as the whole number 12."""
+    value = F.try_variant_get(v, path, typ)
+    if typ in ("int", "bigint"):
+        return F.coalesce(value, F.try_variant_get(v, path, "double").try_cast(typ))
+    return value
 
 
 def epoch_field(v: Column, path: str) -> Column:

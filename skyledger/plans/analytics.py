@@ -66,7 +66,8 @@ def observation_gaps(history: DataFrame, min_gap_seconds: int = GAP_SECONDS) ->
     obs = observations(history).select(CITY, TS)
     shifted = shift_within(obs, [CITY], day_of(TS), [TS], TS, "gap_start")
     gaps = shifted.withColumn("gap_seconds", seconds_between("gap_start", TS))
-    return (gaps.filter(F.col("gap_seconds") > min_gap_seconds)
+    exact = F.unix_micros(TS) - F.unix_micros("gap_start")
+    return (gaps.filter(exact > min_gap_seconds * 1_000_000)
             .select(CITY, "gap_start", F.col(TS).alias("gap_end"), "gap_seconds"))
 
 

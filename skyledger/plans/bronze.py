@@ -8,8 +8,11 @@ full bodies are never shuffled for de-duplication unless a job needs the body.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger import schemas
 from skyledger.functions.json import (as_array, as_object, field, outcome,
@@ -82,35 +85,49 @@ def surrogate_ids(raw: DataFrame, history: DataFrame) -> DataFrame:
     return with_new_ids(keys, max_id(history)).select("response_id", "id")
 
 
-LEDGER = "load_ledger"
 REJECTS = "response_rejects"
 HISTORY = "weather_history"
+DAY = "obs_date"
 BATCH = "load_batch"
-LEDGER_SCHEMA = schemas._schema("response_id bigint, id bigint, load_batch bigint")
+#: The history as stored: its columns, the response that a row came from, and the
+#: partitions by UTC observation date and load.
+STORED_HISTORY = T.StructType([*schemas.HISTORY.fields, T.StructField("response_id", T.LongType()),
+                               T.StructField(DAY, T.DateType()), T.StructField(BATCH, T.StringType())])
+
+
+def stored_history(warehouse: Warehouse) -> DataFrame:
+    """The history table with its response ids and partitions, empty if there is none."""
+    return warehouse.read(HISTORY, STORED_HISTORY)
+
+
+def store_history(warehouse: Warehouse, rows: DataFrame, load: str, checkpointed_input: bool = False) -> None:
+    """Write observation rows as (a part of) the load named ``load``. Of that load,
+    the dates in ``rows`` are replaced; rows of other loads stay."""
+    if "response_id" not in rows.columns:
+        rows = rows.withColumn("response_id", F.lit(None).cast("bigint"))
+    warehouse.replace(rows.withColumn(DAY, day_of("coletado_em")).withColumn(BATCH, F.lit(f"load-{load}")),
+                      HISTORY, [DAY, BATCH], checkpointed_input)
 
 
-def load_batch(raw: DataFrame, history: DataFrame, warehouse: Warehouse,
-               batch_id: int = 0) -> DataFrame:
-    """Load one batch of raw responses into the warehouse; return its new rows.
+def load_batch(raw: DataFrame, history: DataFrame, warehouse: Warehouse, load: str | None = None) -> DataFrame:
+    """Load raw responses into the warehouse history; return the new rows.
 
-    Rejects go to the ``response_rejects`` side table. Accepted records not
-    loaded by an earlier batch (by response_id, per the ``load_ledger`` table)
-    get ids above every stored id and are written to the warehouse history,
-    partitioned by UTC observation date and batch. Each batch replaces only its
-    own partitions, so replaying a batch (as a restarted stream does) or
-    rerunning the same records adds nothing.
+    Rejects go to the ``response_rejects`` side table. Accepted records whose
+    response no other load has brought get ids above every stored id. Each call is a
+    load of its own unless ``load`` names it: a named load that runs again, as after
+    a stop, replaces what it wrote. Either way every response is stored once.
     """
-    ledger = warehouse.read(LEDGER, LEDGER_SCHEMA)
-    earlier = ledger.filter(F.col(BATCH) != batch_id)
+    load = load or uuid.uuid4().hex
+    earlier = stored_history(warehouse).filter(F.col(BATCH) != f"load-{load}")
     # One parse per record: reason, reject columns and the history columns
     # together, de-duplicated and checkpointed, then split.
     parsed = checkpointed(_deduplicated(raw, "location", "status", "fetched_at",
                                         *silver_columns(F.col("_v"))))
     rejects = (parsed.filter(F.col("reason").isNotNull())
                .select("response_id", "location", "status", "fetched_at", "reason")
-               .withColumn(BATCH, F.lit(batch_id).cast("bigint")))
+               .withColumn(BATCH, F.lit(f"load-{load}")))
     if warehouse.exists(REJECTS):
-        older = warehouse.read(REJECTS).filter(F.col(BATCH) != batch_id)
+        older = warehouse.read(REJECTS, rejects.schema).filter(F.col(BATCH) != f"load-{load}")
         rejects = rejects.join(older.select("response_id"), "response_id", "left_anti")
     warehouse.replace(rejects, REJECTS, [BATCH])
 
@@ -119,14 +136,8 @@ def load_batch(raw: DataFrame, history: DataFrame, warehouse: Warehouse,
              .join(earlier.select("response_id"), "response_id", "left_anti"))
     stored = history.select("id").unionByName(earlier.select("id"))
     numbered = checkpointed(with_new_ids(fresh, max_id(stored)))
-    rows = check_history_columns(numbered.drop("response_id"))
-    # ``numbered`` is checkpointed, so neither write reads the tables it replaces.
-    warehouse.replace(rows.withColumn("obs_date", day_of("coletado_em"))
-                      .withColumn(BATCH, F.lit(batch_id).cast("bigint")),
-                      HISTORY, ["obs_date", BATCH], checkpointed_input=True)
-    warehouse.replace(numbered.select("response_id", "id", F.lit(batch_id).cast("bigint").alias(BATCH)),
-                      LEDGER, [BATCH], checkpointed_input=True)
-    return rows
+    store_history(warehouse, numbered.select("response_id", *schemas.HISTORY_COLUMNS), load, checkpointed_input=True)
+    return check_history_columns(numbered.drop("response_id"))
 
 
 def rejects_by_location(raw: DataFrame) -> DataFrame:
@@ -315,14 +326,12 @@ def run_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_silver_load_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the accepted raw observations, then count the history's rows:
-    the stored history plus what was appended."""
+    """Append the accepted raw observations to the stored history and count its rows."""
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
     history = tables.history(spark, data_dir)
+    store_history(warehouse, history, "stored")
     load_batch(tables.raw_responses(spark, data_dir), history, warehouse)
-    appended = warehouse.read(HISTORY).count()
-    stored = history.count()
-    return spark.createDataFrame([(appended, stored + appended)], "appended bigint, total bigint")
+    return stored_history(warehouse).agg(F.count("response_id").alias("appended"), F.count(F.lit(1)).alias("total"))
 
 
 # Expected-result SQL (DuckDB dialect). ``_accepted`` is every distinct response with

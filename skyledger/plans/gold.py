@@ -213,27 +213,6 @@ WHERE city_nome IS NOT NULL AND coletado_em IS NOT NULL
 GROUP BY 1, 2
 """
 
-THERMAL_AMPLITUDE_SQL = f"""
-WITH o AS (
-  SELECT *, {UTC_DAY_SQL} AS data, {UTC_HOUR_SQL} AS hora FROM weather_history
-  WHERE city_nome IS NOT NULL AND coletado_em IS NOT NULL),
-stats AS (
-  SELECT city_nome, data, max(temperatura) - min(temperatura) AS amplitude,
-         max(temperatura) AS temp_mais_quente, min(temperatura) AS temp_mais_fria
-  FROM o GROUP BY 1, 2),
-hot AS (
-  SELECT city_nome, data, hora, row_number() OVER (PARTITION BY city_nome, data
-         ORDER BY temperatura DESC NULLS FIRST, coletado_em, id) AS rn FROM o),
-cold AS (
-  SELECT city_nome, data, hora, row_number() OVER (PARTITION BY city_nome, data
-         ORDER BY temperatura ASC NULLS LAST, coletado_em, id) AS rn FROM o)
-SELECT s.city_nome, s.data, s.amplitude, h.hora AS hora_mais_quente, s.temp_mais_quente,
-       c.hora AS hora_mais_fria, s.temp_mais_fria
-FROM stats s
-JOIN hot h ON h.city_nome = s.city_nome AND h.data = s.data AND h.rn = 1
-JOIN cold c ON c.city_nome = s.city_nome AND c.data = s.data AND c.rn = 1
-"""
-
 PRESSURE_TREND_SQL = """
 WITH o AS (
   SELECT id, city_nome, coletado_em, pressure, weather_description,
@@ -248,96 +227,3 @@ SELECT city_nome, coletado_em, pressure, cast(variacao AS integer) AS variacao,
        weather_description
 FROM k WHERE rn = 1
 """
-
-CONDITION_PATTERN_SQL = f"""
-WITH o AS (
-  SELECT city_nome, {UTC_HOUR_SQL} AS hora, weather_main, weather_description
-  FROM weather_history WHERE city_nome IS NOT NULL AND coletado_em IS NOT NULL),
-c AS (
-  SELECT city_nome, hora, weather_main, weather_description, count(*) AS n FROM o GROUP BY ALL),
-tot AS (SELECT city_nome, hora, sum(n) AS total FROM c GROUP BY ALL),
-grp AS (
-  SELECT city_nome, hora, weather_main, sum(n) AS ocorrencias FROM c
-  WHERE weather_main IS NOT NULL GROUP BY ALL),
-top AS (
-  SELECT city_nome, hora, weather_main, weather_description,
-         row_number() OVER (PARTITION BY city_nome, hora, weather_main
-                            ORDER BY n DESC, weather_description ASC NULLS LAST) AS rn
-  FROM c WHERE weather_main IS NOT NULL)
-SELECT g.city_nome, g.hora, cast(NULL AS integer) AS weather_id, g.weather_main,
-       t.weather_description, cast(g.ocorrencias AS integer) AS ocorrencias,
-       {R2_SQL.format(x='(g.ocorrencias * 100.0 / tot.total)::double')} AS percentual
-FROM grp g
-JOIN tot ON tot.city_nome = g.city_nome AND tot.hora = g.hora
-JOIN top t ON t.city_nome = g.city_nome AND t.hora = g.hora AND t.weather_main = g.weather_main
-          AND t.rn = 1
-"""
-
-FEELS_LIKE_GAP_SQL = f"""
-WITH o AS (
-  SELECT *, {UTC_DAY_SQL} AS data, {UTC_HOUR_SQL} AS hora,
-         abs(temperatura - feels_like) AS gap
-  FROM weather_history WHERE city_nome IS NOT NULL AND coletado_em IS NOT NULL),
-stats AS (
-  SELECT city_nome, data, {R2_SQL.format(x='avg(gap)')} AS diff_media,
-         {R2_SQL.format(x='max(gap)')} AS diff_max FROM o GROUP BY 1, 2),
-peak AS (
-  SELECT city_nome, data, hora, weather_description,
-         row_number() OVER (PARTITION BY city_nome, data
-                            ORDER BY gap DESC NULLS FIRST, coletado_em, id) AS rn FROM o)
-SELECT s.city_nome, s.data, s.diff_media, s.diff_max, p.hora AS hora_maior_divergencia,
-       p.weather_description AS condicao_maior_divergencia
-FROM stats s JOIN peak p ON p.city_nome = s.city_nome AND p.data = s.data AND p.rn = 1
-"""
-
-CITY_DAY_PROFILE_SQL = f"""
-WITH o AS (
-  SELECT *, {UTC_DAY_SQL} AS data, {UTC_HOUR_SQL} AS hora,
-         abs(temperatura - feels_like) AS gap
-  FROM weather_history WHERE city_nome IS NOT NULL AND coletado_em IS NOT NULL),
-stats AS (
-  SELECT city_nome, data, {R2_SQL.format(x='avg(temperatura)')} AS temp_media,
-         max(temperatura) - min(temperatura) AS amplitude,
-         {R2_SQL.format(x='avg(gap)')} AS diff_media FROM o GROUP BY 1, 2),
-r AS (
-  SELECT city_nome, data, hora,
-         row_number() OVER (PARTITION BY city_nome, data
-                            ORDER BY temperatura DESC NULLS FIRST, coletado_em, id) AS hot,
-         row_number() OVER (PARTITION BY city_nome, data
-                            ORDER BY temperatura ASC NULLS LAST, coletado_em, id) AS cold
-  FROM o)
-SELECT s.city_nome, s.data, s.temp_media, s.amplitude, h.hora AS hora_mais_quente,
-       c.hora AS hora_mais_fria, s.diff_media
-FROM stats s
-JOIN r h ON h.city_nome = s.city_nome AND h.data = s.data AND h.hot = 1
-JOIN r c ON c.city_nome = s.city_nome AND c.data = s.data AND c.cold = 1
-"""
-
-THERMAL_AMPLITUDE_LOCAL_SQL = """
-WITH z AS (
-  SELECT city_id, arg_min(timezone_name, location_id) AS zone FROM weather_locations
-  WHERE city_id IS NOT NULL GROUP BY 1),
-o AS (
-  SELECT h.*, coalesce(z.zone, 'UTC') AS zone FROM weather_history h
-  LEFT JOIN z ON z.city_id = h.city_id
-  WHERE h.city_nome IS NOT NULL AND h.coletado_em IS NOT NULL),
-l AS (
-  SELECT *, cast(timezone(zone, coletado_em) AS date) AS data,
-         cast(hour(timezone(zone, coletado_em)) AS integer) AS hora FROM o),
-stats AS (
-  SELECT city_nome, data, max(temperatura) - min(temperatura) AS amplitude,
-         max(temperatura) AS temp_mais_quente, min(temperatura) AS temp_mais_fria
-  FROM l GROUP BY 1, 2),
-r AS (
-  SELECT city_nome, data, hora,
-         row_number() OVER (PARTITION BY city_nome, data
-                            ORDER BY temperatura DESC NULLS FIRST, coletado_em, id) AS hot,
-         row_number() OVER (PARTITION BY city_nome, data
-                            ORDER BY temperatura ASC NULLS LAST, coletado_em, id) AS cold
-  FROM l)
-SELECT s.city_nome, s.data, s.amplitude, h.hora AS hora_mais_quente, s.temp_mais_quente,
-       c.hora AS hora_mais_fria, s.temp_mais_fria
-FROM stats s
-JOIN r h ON h.city_nome = s.city_nome AND h.data = s.data AND h.hot = 1
-JOIN r c ON c.city_nome = s.city_nome AND c.data = s.data AND c.cold = 1
-"""

@@ -87,7 +87,9 @@ def next_observation_forecast(history: DataFrame, cut: dt.datetime = LAST_MONTH_
     climatology (learned before ``cut``): a linear model of the change. Falls
     back to persistence if that is better on the last training month."""
     rows = _next_rows(history).withColumn("_h", hour_of(TS)).withColumn("_nh", hour_of("next_at"))
-    train = rows.filter(_before(cut))
+    # The target of a city's last row before the cut lies after it.
+    known = _before(cut) & (F.col("next_at") < F.lit(cut))
+    train = rows.filter(known)
     clim = train.groupBy(CITY, F.col("_h").alias("_k")).agg(F.avg("temperatura").alias("_c"))
     city_mean = train.groupBy(CITY).agg(F.avg("temperatura").alias("_m"))
     clim_now = clim.withColumnRenamed("_k", "_h").withColumnRenamed("_c", "_c_now")
@@ -105,7 +107,7 @@ def next_observation_forecast(history: DataFrame, cut: dt.datetime = LAST_MONTH_
     lr = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="_x"),
                           LinearRegression(featuresCol="_x", labelCol="_delta",
                                            predictionCol="_pd", regParam=1e-3)])
-    train_f = feat.filter(_before(cut))
+    train_f = feat.filter(known)
     valid_cut = cut - dt.timedelta(days=30)
     fit_part = train_f.filter(_before(valid_cut))
     valid = train_f.filter(~_before(valid_cut))

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyledger import schemas
 from skyledger.functions.json import field, epoch_field
 from skyledger.functions.time import day_of
-from skyledger.operators.merge import insert_if_absent, upsert
+from skyledger.operators.merge import upsert
 from skyledger.operators.ids import assign_ids
 from skyledger.plans import bronze, gold
 from skyledger.session import checkpointed, scratch_dir
@@ -39,8 +38,7 @@ GOLD_ORDER = [
 def ensure_tables(warehouse: Warehouse) -> DataFrame:
     """Create the history and the five summary tables if absent."""
     spark = warehouse.spark
-    history_schema = T.StructType([*schemas.HISTORY.fields, T.StructField(PARTITION, T.DateType())])
-    rows = [(HISTORY, warehouse.create_if_absent(HISTORY, history_schema, [PARTITION]),
+    rows = [(HISTORY, warehouse.create_if_absent(HISTORY, bronze.STORED_HISTORY, [PARTITION, bronze.BATCH]),
              len(schemas.HISTORY.fields), warehouse.path(HISTORY))]
     for name, (schema, _keys) in schemas.GOLD_TABLES.items():
         rows.append((name, warehouse.create_if_absent(name, schema), len(schema.fields),
@@ -62,21 +60,20 @@ def merge_summary(warehouse: Warehouse, name: str, source: DataFrame, how: str)
     else:
         fresh = source.join(target.select(*keys), keys, "left_anti")
         start = target.agg(F.max("id")).first()[0] or 0
-        merged = insert_if_absent(target, assign_ids(fresh, keys, start).select(*schema.fieldNames()), keys)
+        # Stored rows never change, so the new ones are appended as files of their own.
+        warehouse.append(assign_ids(fresh, keys, start).select(*schema.fieldNames()), name)
+        return
     warehouse.replace(merged.select(*schema.fieldNames()), name)
 
 
 def gold_refresh(history: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge each summary in a fixed order, creating missing tables on the way.
 
-    The history projection is checkpointed once and feeds all five merges.
+    Each merge reads only the columns it needs.
     Stored pressure-trend rows are never changed; a second refresh changes nothing.
     """
-    used = ["id", "city_nome", "coletado_em", "temperatura", "feels_like", "pressure",
-            "weather_main", "weather_description"]
-    silver = checkpointed(gold.observations(history).select(*used))
     for name, transform, how in GOLD_ORDER:
-        merge_summary(warehouse, name, transform(silver), how)
+        merge_summary(warehouse, name, transform(history), how)
     counts = [(name, warehouse.read(name).count()) for name, _, _ in GOLD_ORDER]
     return warehouse.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -96,11 +93,12 @@ def upsert_daily_summary(history: DataFrame, warehouse: Warehouse, name: str = D
     return warehouse.read(name, schemas.DAILY_STORE)
 
 
-def write_history_by_date(history: DataFrame, warehouse: Warehouse, name: str = HISTORY) -> DataFrame:
-    """Write the history partitioned by UTC observation date; only the dates
-    present in ``history`` are replaced. Returns rows per partition, read back."""
-    warehouse.replace(history.withColumn(PARTITION, day_of("coletado_em")), name, [PARTITION])
-    return (warehouse.read(name).groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows"))
+def write_history_by_date(history: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write the history partitioned by UTC observation date; of what this job wrote
+    before, only the dates present in ``history`` are replaced, and rows loaded from
+    responses stay. Returns rows per date, read back."""
+    bronze.store_history(warehouse, history, "stored")
+    return (bronze.stored_history(warehouse).groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows"))
             .select(PARTITION, "rows"))
 
 
@@ -162,10 +160,13 @@ def _warehouse(spark: SparkSession) -> Warehouse:
 
 
 def run_ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create all tables in a new warehouse, fill the history from the data folder
+    and list the tables with the rows they hold."""
     warehouse = _warehouse(spark)
-    import_table(warehouse, tables.history(spark, data_dir).withColumn(
-        PARTITION, day_of("coletado_em")), HISTORY)
-    return ensure_tables(warehouse)
+    created = ensure_tables(warehouse)
+    bronze.store_history(warehouse, tables.history(spark, data_dir), "stored")
+    stored = bronze.stored_history(warehouse).count()
+    return created.withColumn("rows", F.when(F.col("table_name") == HISTORY, F.lit(stored)).otherwise(0))
 
 
 def run_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,29 +245,6 @@ s AS (SELECT city_nome, cast(timezone('UTC', coletado_em) AS date) AS data,
 SELECT s.* FROM s SEMI JOIN k USING (city_nome, data)
 """
 
-CONDITION_PATTERN_REFRESH_SQL = _NEW_ROWS_SQL + """
-, o AS (SELECT city_nome, cast(hour(timezone('UTC', coletado_em)) AS integer) AS hora, weather_main,
-               weather_description FROM weather_history
-        WHERE city_nome IS NOT NULL AND coletado_em IS NOT NULL
-        UNION ALL
-        SELECT city_nome, cast(hour(timezone('UTC', coletado_em)) AS integer), weather_main,
-               weather_description FROM n WHERE city_nome IS NOT NULL AND coletado_em IS NOT NULL),
-cnt AS (SELECT city_nome, hora, weather_main, weather_description, count(*) AS n FROM o GROUP BY ALL),
-tot AS (SELECT city_nome, hora, sum(n) AS total FROM cnt GROUP BY ALL),
-grp AS (SELECT city_nome, hora, weather_main, sum(n) AS ocorrencias FROM cnt
-        WHERE weather_main IS NOT NULL GROUP BY ALL),
-top AS (SELECT city_nome, hora, weather_main, weather_description,
-               row_number() OVER (PARTITION BY city_nome, hora, weather_main
-                                  ORDER BY n DESC, weather_description ASC NULLS LAST) AS rn
-        FROM cnt WHERE weather_main IS NOT NULL)
-SELECT g.city_nome, g.hora, g.weather_main, t.weather_description,
-       cast(g.ocorrencias AS integer) AS ocorrencias,
-       round(cast(printf('%.14e', (g.ocorrencias * 100.0 / tot.total)::double) AS decimal(38,18)), 2)::double
-         AS percentual
-FROM grp g JOIN tot USING (city_nome, hora)
-JOIN top t ON t.city_nome = g.city_nome AND t.hora = g.hora AND t.weather_main = g.weather_main AND t.rn = 1
-"""
-
 
 def append_pressure_trend(history: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add trend rows of ``history`` whose (city, time) the stored table lacks; rows
