@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.llm.annotate import annotate
+from skyledger.llm.workspace import small_batches
 from skyledger.sources.tables import read_table
 
 #: Rows of the matrix, lengths of the n-grams, and the language of texts without letters.
@@ -71,6 +72,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tu
     Learns from every row with a text and a language. What reaches the driver is
     at most ``BUCKETS`` counts per language.
     """
+    small_batches(docs.sparkSession)
     counts = (docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
               .mapInPandas(_counts, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
 from skyledger.llm.words import mix, shingles, word_chunks
-from skyledger.llm.workspace import Workspace, join_small
+from skyledger.llm.workspace import Workspace, join_small, small_batches
 from skyledger.sources.tables import read_table
 
 #: Most n-grams and most documents of one block of a candidate group.
@@ -161,6 +161,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 80, den: int = 1
     """
     spark = docs.sparkSession
     ws = Workspace(spark, "near-duplicates")
+    small_batches(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     base = ws.stage(docs.mapInArrow(
         _sketches(width, num, den),

@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyledger.llm.workspace import Workspace
+from skyledger.llm.workspace import Workspace, small_batches
 from skyledger.sources.tables import read_table
 
 #: Words whose ids a task remembers, and characters encoded at a time.
-CACHED_WORDS, CHARS_AT_ONCE = 300_000, 1 << 21
+CACHED_WORDS, CHARS_AT_ONCE = 200_000, 1 << 19
 _BLANKS = re.compile(r"\s \s")
 
 
@@ -178,6 +178,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int =
     """
     spark = docs.sparkSession
     ws = Workspace(spark, "packing")
+    small_batches(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     kind = docs.schema[id_col].dataType.simpleString()
     tokens = ws.stage(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(

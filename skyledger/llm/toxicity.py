@@ -27,6 +27,8 @@ from skyledger.sources.tables import read_table
 WINDOW, STRIDE, GRAMS = 64, 32, (4, 5)
 #: Buckets of hashed words and n-grams, and the weight of the average in a bucket's evidence.
 BUCKETS, PRIOR = 1 << 20, 4.0
+#: Windows that the network scores at a time.
+WINDOWS_AT_ONCE = 1024
 #: Most labelled texts that the model learns from, toxic and others.
 MOST_TOXIC, MOST_CLEAN = 2000, 4000
 
@@ -136,8 +138,8 @@ def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
         inputs = word_inputs(input_buckets(chunk), model.evidence)
         starts, owner = window_starts(chunk.first)
         ends = chunk.first[1:][owner]
-        for a in range(0, len(starts), 4096):
-            part = slice(a, a + 4096)
+        for a in range(0, len(starts), WINDOWS_AT_ONCE):
+            part = slice(a, a + WINDOWS_AT_ONCE)
             logits, _ = forward(*windows(inputs, starts[part], ends[part]), model.weights)
             np.maximum.at(out, chunk.rows.start + owner[part], sigmoid(logits))
     return out

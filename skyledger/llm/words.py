@@ -54,7 +54,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _tables["up"][:n], _tables["down"][:n]
 
 
-def text_chunks(column: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, most_bytes: int = 1 << 19) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """UTF-8 bytes and text offsets for groups of whole texts of about
     ``most_bytes``; a longer text is a group of its own. Nulls are empty."""
     column = column.cast(pa.large_string()).fill_null("")

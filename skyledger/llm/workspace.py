@@ -9,6 +9,14 @@ from skyledger.session import scratch_dir
 
 #: Most rows of narrow columns that one broadcast may hold.
 BROADCAST_ROWS = 1_000_000
+#: Texts that Spark hands to Python at a time. Its default of 10,000 takes hundreds
+#: of megabytes outside the heap when texts are long.
+TEXTS_AT_ONCE = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session pass texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
 
 
 class Workspace:
