@@ -40,22 +40,24 @@ def best_branches(messages: DataFrame, ws: Workspace) -> DataFrame:
     """
     ids = messages.select(F.col("conv").alias("c"), F.col("id").alias("p"))
     known = messages.join(ids, F.col("conv").eqNullSafe(F.col("c")) & (F.col("parent") == F.col("p")), "left")
-    jumps = [ws.stage(known.select("conv", "id", F.col("p").alias("back"), F.col("score").cast("double").alias("total"),
-                                   F.lit(1).cast("long").alias("steps")), "jump-0")]
+    links = ws.stage(known.select("conv", "id", F.col("p").alias("back"), F.col("score").cast("double").alias("total"),
+                                  F.lit(1).cast("long").alias("steps")), "jump-0")
+    rooted, climbing, jumps = links.where("back is null"), links.where("back is not null"), []
     rounds = messages.count().bit_length() + 1
-    while len(jumps) <= rounds and jumps[-1].where("back is not null").limit(1).count():
-        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
-        jumps.append(ws.stage(
-            a.join(b, F.col("a.conv").eqNullSafe(F.col("b.conv")) & (F.col("a.back") == F.col("b.id")), "left")
-            .select("a.conv", "a.id", F.col("b.back").alias("back"),
-                    (F.col("a.total") + F.coalesce("b.total", F.lit(0.0))).alias("total"),
-                    (F.col("a.steps") + F.coalesce("b.steps", F.lit(0))).alias("steps")), f"jump-{len(jumps)}"))
-    rooted = jumps[-1].where("back is null")
-    answered = jumps[0].where("back is not null").select("conv", F.col("back").alias("id")).distinct()
+    # Only messages that have not reached their root look further back.
+    while len(jumps) <= rounds and climbing.limit(1).count():
+        jumps.append(climbing)
+        a, b = climbing.alias("a"), rooted.union(climbing).alias("b")
+        further = ws.stage(
+            a.join(b, F.col("a.conv").eqNullSafe(F.col("b.conv")) & (F.col("a.back") == F.col("b.id")))
+            .select("a.conv", "a.id", "b.back", (F.col("a.total") + F.col("b.total")).alias("total"),
+                    (F.col("a.steps") + F.col("b.steps")).alias("steps")), f"jump-{len(jumps)}")
+        rooted, climbing = rooted.union(further.where("back is null")), further.where("back is not null")
+    answered = links.where("back is not null").select("conv", F.col("back").alias("id")).distinct()
     leaves = rooted.alias("r").join(
         answered.alias("p"), F.col("r.conv").eqNullSafe(F.col("p.conv")) & (F.col("r.id") == F.col("p.id")), "left_anti")
     path = leaves.groupBy("conv").agg(F.max_by("id", F.struct("total", "steps", -F.col("id"))).alias("id"))
-    for k, jump in enumerate(reversed(jumps[:-1])):
+    for k, jump in enumerate(reversed(jumps)):
         back = path.alias("p").join(jump.alias("j"), F.col("p.conv").eqNullSafe(F.col("j.conv")) & (
             F.col("p.id") == F.col("j.id"))).where("j.back is not null").select("p.conv", F.col("j.back").alias("id"))
         path = ws.stage(path.union(back), f"path-{k}")
