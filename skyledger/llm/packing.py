@@ -9,15 +9,15 @@ counts last. Where no lengths fill it, a further remainder is cut to fit.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,41 +26,54 @@ from tokenizers import Tokenizer
 from skyledger.llm.workspace import Workspace, small_batches
 from skyledger.sources.tables import read_table
 
-#: Words whose ids a task remembers, and characters encoded at a time.
-CACHED_WORDS, CHARS_AT_ONCE = 200_000, 1 << 19
-_BLANKS = re.compile(r"\s \s")
-
-
-class WordEncoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit integers.
-
-    Byte-level pre-tokenisers always part a text before a space that ends a run of
-    white space, so texts are split there and the ids of frequent words remembered.
-    Texts with longer runs of white space are encoded in one piece.
-    """
+#: Characters encoded at a time.
+CHARS_AT_ONCE = 1 << 19
+#: How byte-level pre-tokenisers part a text into words.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_level_encoding(definition: str) -> tiktoken.Encoding | None:
+    """The same vocabulary for ``tiktoken``, which encodes whole texts several times
+    faster; None where the definition is no plain byte-level one."""
+    parts = json.loads(definition)
+    model, words = parts["model"], parts.get("pre_tokenizer") or {}
+    added = parts.get("added_tokens", [])
+    merged = ["".join(m if isinstance(m, list) else m.split(" ")) for m in model.get("merges", [])]
+    ids = [model["vocab"][m] for m in merged]
+    plain = (model.get("type") == "BPE" and words.get("type") == "ByteLevel" and words.get("use_regex", True)
+             and not words.get("add_prefix_space") and not parts.get("normalizer") and ids == sorted(ids)
+             and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+             and not any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip")))
+    if not plain:
+        return None
+    # Visible Latin-1 characters stand for their own byte, those from 256 on for the other bytes.
+    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte = {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(own)))}
+    special = {t["content"]: t["id"] for t in added}
+    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
+
+class TextEncoder:
+    """Token ids of whole texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
+        self.fast = byte_level_encoding(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[t] if "  " in t or _BLANKS.search(t) else t.split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        heads = self._encode([words[0] for words in split])
-        self.known.update(zip(new, self._encode([" " + w for w in new])))
-        known = self.known.__getitem__
-        return [head + b"".join(map(known, words[1:])) for head, words in zip(heads, split)]
+    def encode(self, text: str) -> bytes:
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+            except ValueError:  # a run of white space too long for its pattern
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def _tokenize(definition: Broadcast[str], length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(definition.value), array("I", [end_id]).tobytes()
+        encoder, end = TextEncoder(definition.value), np.array([end_id], "<u4").tobytes()
         part, seen, whole = TaskContext.get().partitionId(), defaultdict(int), 0
         for batch in batches:
             texts, start = batch.column(1).fill_null("").to_pylist(), 0
@@ -69,7 +82,7 @@ def _tokenize(definition: Broadcast[str], length: int, end_id: int):
                 while stop < len(texts) and size < CHARS_AT_ONCE:
                     size += len(texts[stop])
                     stop += 1
-                ids = [x + end for x in encoder.encode(texts[start:stop])]
+                ids = [encoder.encode(t) + end for t in texts[start:stop]]
                 rows = []
                 for x in ids:
                     full, rest = divmod(len(x) // 4, length)

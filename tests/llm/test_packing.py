@@ -49,7 +49,7 @@ def test_plan_places_every_id_once(counts):
 
 def test_packed_ids_equal_the_tokenizer_s(spark, tokenizer_file):
     texts = [None, "", " ", "a  b", "x \n \n y", "  lead", "tail  ", "it's\t\t 12 é  z", "<|endoftext|> a<|endoftext|>",
-             "word " * 5000, "one two", "one two"]
+             "word " * 5000, "one two", "one two", " " * 300_000 + "x", "\n\n \x85 \u200b\x00 we'll"]
     docs = spark.createDataFrame(list(enumerate(texts)), "n int, text string").selectExpr("n as doc_id", "text", "'x' ids", "1 n")
     parts = defaultdict(list)
     for r in packing.pack(docs, tokenizer_file, 64).collect():
