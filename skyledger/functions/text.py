@@ -25,24 +25,11 @@ def normal_form(text: str | None) -> str | None:
 
 
 def normal_form_udf(c: Column | str) -> Column:
-    """:func:`normal_form` as a vectorised (Arrow) UDF.
-
-    Spark has no Unicode normalisation function; callers apply this to distinct
-    values only, so the Python step sees a small vocabulary. The UDF body is
-    built here, self-contained, so it is shipped by value and workers need not
-    have this package installed.
-    """
+    """:func:`normal_form` as a vectorised (Arrow) UDF; Spark has no Unicode
+    normalisation of its own. Each distinct text of a batch is normalised once."""
     def normalise(texts: pd.Series) -> pd.Series:
-        import re as _re
-        import unicodedata as _ud
-
-        spaces = _re.compile(r"\s+")
-
-        def one(text):
-            folded = _ud.normalize("NFC", _ud.normalize("NFC", text).lower())
-            return spaces.sub(" ", folded).strip()
-
-        return texts.map(one, na_action="ignore")
+        known = {t: normal_form(t) for t in texts.dropna().unique()}
+        return pd.Series([known.get(t) for t in texts], dtype=object)
 
     return F.pandas_udf(normalise, T.StringType())(c)
 
