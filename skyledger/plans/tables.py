@@ -8,6 +8,8 @@ plan that still reads it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,6 +141,48 @@ def recompute_touched_days(warehouse: Warehouse, new_rows: DataFrame,
     return summary.join(keys, ["city_nome", "data"], "left_semi")
 
 
+def update_summaries(warehouse: Warehouse, new_rows: DataFrame) -> None:
+    """Bring the five summary tables up to date with ``new_rows``, which the stored
+    history already holds. Doing so twice changes nothing more.
+
+    Day summaries are computed anew for the city-days that have new rows, from the
+    partitions of those dates; condition patterns, which cover all time, for the cities
+    that have any. Pressure changes are added for unseen instants only: stored ones
+    stay. They need the rows since the first touched date and each city's last one before.
+    """
+    days = checkpointed(touched_days(new_rows))
+    dates = sorted(r[0] for r in days.select("data").distinct().collect())
+    if not dates:
+        return
+    stored, day = warehouse.read(HISTORY, bronze.STORED_HISTORY), F.col(PARTITION)
+    of_days = stored.where(day.isin(dates)).join(days.withColumnRenamed("data", PARTITION),
+                                                 ["city_nome", PARTITION], "left_semi")
+    of_cities = stored.join(days.select("city_nome").distinct(), "city_nome", "left_semi")
+    trend = ["id", "coletado_em", "pressure", "weather_description"]
+    last = (of_cities.where(day < dates[0]).groupBy("city_nome")
+            .agg(F.max_by(F.struct(*trend), F.struct("coletado_em", "id")).alias("r")).select("city_nome", "r.*"))
+    recent = of_cities.where(day.between(dates[0], dates[-1])).select("city_nome", *trend).unionByName(last)
+    rows = {"gold_padrao_climatico": of_cities, "gold_pressao_tendencia": recent}
+    for name, transform, how in GOLD_ORDER:
+        merge_summary(warehouse, name, transform(rows.get(name, of_days)), how)
+
+
+def summary_slots(warehouse: Warehouse) -> DataFrame:
+    """The main figure of every row of the five summary tables in one layout."""
+    date, none = F.col("data").cast("string"), F.lit(None)
+    slots = {
+        "gold_temperatura_diaria": (date, F.col("temp_media"), none),
+        "gold_amplitude_termica": (date, F.col("amplitude"), none),
+        "gold_sensacao_termica": (date, F.col("diff_max"), none),
+        "gold_padrao_climatico": (F.concat_ws(" ", "hora", "weather_main"), F.col("ocorrencias"), none),
+        "gold_pressao_tendencia": (F.unix_micros("coletado_em").cast("string"), none, F.col("variacao")),
+    }
+    parts = [warehouse.read(name, schemas.GOLD_TABLES[name][0]).select(
+        F.lit(name).alias("table_name"), "city_nome", slot.alias("slot"), value.cast("double").alias("value"),
+        change.cast("int").alias("variacao")) for name, (slot, value, change) in slots.items()]
+    return reduce(DataFrame.union, parts)
+
+
 def refresh_condition_pattern(history: DataFrame, new_rows: DataFrame,
                               warehouse: Warehouse) -> DataFrame:
     """Rebuild the hour-of-day condition pattern over the history plus new rows

@@ -87,3 +87,24 @@ def test_whole_numbers_written_as_text(spark):
     v = parse_body(F.lit(body))
     row = spark.range(1).select(*[field(v, f"$.{k}", "int") for k in "abcd"]).first()
     assert tuple(row) == (12, 12, None, 12)
+
+
+def test_incremental_summaries_equal_a_full_refresh(spark, warehouse):
+    history = history_df(spark, SERIES)
+    bronze.store_history(warehouse, history, "stored")
+    tables.gold_refresh(history, warehouse)
+    landing, checkpoint = scratch_dir(spark, "landing"), scratch_dir(spark, "ckpt")
+    for ids in ([1, 2, 30], [3, 31, 60], [2, 61]):
+        land(responses(spark, ids), landing)
+        jobs.run(jobs.incremental_summaries(jobs.read_raw_stream(spark, landing), warehouse, checkpoint))
+    stored = bronze.stored_history(warehouse)
+    assert stored.count() == len(SERIES) + 7
+    fresh = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    tables.gold_refresh(stored.select(*schemas.HISTORY_COLUMNS), fresh)
+    found, wanted = ([tuple(r) for r in tables.summary_slots(w).collect()] for w in (warehouse, fresh))
+    assert sorted(r[:3] for r in found) == sorted(r[:3] for r in wanted)
+    # A pressure change stays as it was when its row came in; all other figures are equal.
+    assert {r for r in found if r[0] != "gold_pressao_tendencia"} == {r for r in wanted if r[0] != "gold_pressao_tendencia"}
+    before = sorted(map(str, tables.summary_slots(warehouse).collect()))
+    tables.update_summaries(warehouse, stored.select(*schemas.HISTORY_COLUMNS))
+    assert sorted(map(str, tables.summary_slots(warehouse).collect())) == before
