@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions._util import col_of
 
-_LIMIT = 1e11
+#: From here on, 15 significant digits end at the second decimal or before it.
+_LIMIT = 1e12
 _SPLIT = 134217729.0  # 2**27 + 1, Dekker's constant for splitting a double in halves
 
 
@@ -24,8 +25,9 @@ def round2(c: Column | str) -> Column:
     two 26-bit halves, each times 100 is exact) give ``x * 100`` exactly. With
     ``k = floor(p)`` the candidate tie is ``k + 0.5``; the 15-digit rounding of
     ``x`` lands on that tie iff ``|x*100 - (k + 0.5)|`` is below half a 15th-digit
-    unit (scaled by 100). Otherwise the side of the tie decides. Magnitudes
-    beyond 1e11 use plain rounding.
+    unit (scaled by 100). Otherwise the side of the tie decides. From 1e12 on,
+    15 significant digits leave no more than two decimals, so they are the result
+    (there a tie in the shortest decimal form goes away from zero).
 
     Apply it in a projection after an aggregate (see :func:`rounded`), not inside
     ``agg``, so the aggregate result is computed once.
@@ -46,7 +48,7 @@ def round2(c: Column | str) -> Column:
              .when(tie > 0, up).otherwise(down))
     return (F.when(x.isNull(), F.lit(None).cast("double"))
             .when(F.abs(x) < F.lit(_LIMIT), exact)
-            .otherwise(F.round(x, 2)))
+            .otherwise(F.format_string("%.14e", x).cast("double")))
 
 
 def rounded(df: DataFrame, *columns: str) -> DataFrame:

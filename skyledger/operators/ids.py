@@ -1,6 +1,6 @@
 """Surrogate ids assigned in parallel.
 
-Rows are spread over a fixed number of hash buckets; a tiny table of bucket sizes
+Rows are spread over hash buckets of bounded size; a small table of bucket sizes
 gives each bucket its offset, and ``row_number`` runs inside each bucket. No task
 sees more than its bucket, and the same input set always receives the same ids.
 """
@@ -12,28 +12,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 512
+from skyledger.session import checkpointed
 
+#: About as many rows are numbered in one task.
+ROWS_PER_BUCKET = 1 << 18
 
-def assign_ids(df: DataFrame, order_cols: Sequence[str], start_after: int,
-               id_col: str = "id", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+
+def assign_ids(df: DataFrame, order_cols: Sequence[str], start_after: int, id_col: str = "id",
+               rows_per_bucket: int = ROWS_PER_BUCKET, checkpointed_input: bool = False) -> DataFrame:
     """Add ``id_col`` with distinct ids greater than ``start_after``.
 
     ``order_cols`` must identify rows uniquely for the result to be repeatable.
+    Rows are counted before they are numbered, so ``df`` is checkpointed first
+    (skipped when the caller passes an already checkpointed frame).
     """
-    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)).cast("int"))
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    # ``offsets`` has at most ``buckets`` rows, a fixed bound, so it is broadcast.
-    numbered = keyed.join(F.broadcast(offsets), "_bucket").withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
-    return (numbered
-            .withColumn(id_col, F.lit(int(start_after)) + F.coalesce(F.col("_offset"), F.lit(0))
-                        + F.col("_rn"))
-            .drop("_bucket", "_offset", "_rn"))
+    rows = df if checkpointed_input else checkpointed(df)
+    buckets = -(-rows.count() // rows_per_bucket) or 1
+    keyed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
+    return (keyed.withColumn("_place", place).join(offsets, "_bucket")
+            .withColumn(id_col, F.lit(int(start_after)) + F.col("_offset") + F.col("_place"))
+            .drop("_bucket", "_offset", "_place"))
 
 
 def max_id(df: DataFrame, id_col: str = "id") -> int:

@@ -73,9 +73,9 @@ def check_history_columns(df: DataFrame) -> DataFrame:
     return df.to(schemas.HISTORY)
 
 
-def with_new_ids(rows: DataFrame, start_after: int) -> DataFrame:
+def with_new_ids(rows: DataFrame, start_after: int, checkpointed_input: bool = False) -> DataFrame:
     """Give rows keyed by response_id history ids above ``start_after``."""
-    return assign_ids(rows.drop("id"), ["response_id"], start_after)
+    return assign_ids(rows.drop("id"), ["response_id"], start_after, checkpointed_input=checkpointed_input)
 
 
 def surrogate_ids(raw: DataFrame, history: DataFrame) -> DataFrame:
@@ -131,13 +131,14 @@ def load_batch(raw: DataFrame, history: DataFrame, warehouse: Warehouse, load: s
         rejects = rejects.join(older.select("response_id"), "response_id", "left_anti")
     warehouse.replace(rejects, REJECTS, [BATCH])
 
-    fresh = (parsed.filter(F.col("reason").isNull())
-             .select("response_id", *schemas.HISTORY_COLUMNS)
-             .join(earlier.select("response_id"), "response_id", "left_anti"))
+    observed = parsed.filter(F.col("reason").isNull()).select("response_id", *schemas.HISTORY_COLUMNS)
     stored = history.select("id").unionByName(earlier.select("id"))
-    numbered = checkpointed(with_new_ids(fresh, max_id(stored)))
-    store_history(warehouse, numbered.select("response_id", *schemas.HISTORY_COLUMNS), load, checkpointed_input=True)
-    return check_history_columns(numbered.drop("response_id"))
+    fresh = (with_new_ids(observed, max_id(stored), checkpointed_input=True)
+             .join(earlier.select("response_id"), "response_id", "left_anti"))
+    # No partition that is replaced here is read: ``earlier`` leaves out this load's.
+    store_history(warehouse, fresh.select("response_id", *schemas.HISTORY_COLUMNS), load, checkpointed_input=True)
+    return check_history_columns(
+        stored_history(warehouse).filter(F.col(BATCH) == f"load-{load}").select(*schemas.HISTORY_COLUMNS))
 
 
 def rejects_by_location(raw: DataFrame) -> DataFrame:

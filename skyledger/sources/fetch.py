@@ -17,6 +17,9 @@ from skyledger.session import checkpointed
 
 Transport = Callable[[str], tuple[int, str]]
 
+#: Status of a request that got no response.
+NO_RESPONSE = 0
+
 FETCHED_SCHEMA = ("location_id bigint, location string, status int, body string, "
                   "fetched_at timestamp")
 
@@ -24,8 +27,10 @@ FETCHED_SCHEMA = ("location_id bigint, location string, status int, body string,
 def http_transport(base_url: str, api_key: str, units: str = "metric", lang: str = "pt_br",
                    timeout_s: float = 10.0) -> Transport:
     """GET ``base_url?q=<query>&appid=<key>&units=..&lang=..``; the key stays in the
-    closure and is never stored with the responses."""
+    closure and is never stored with the responses. Where no response came (timeout,
+    refused or broken connection), the status is ``NO_RESPONSE`` and the body says why."""
     def fetch(query: str) -> tuple[int, str]:
+        import http.client
         import urllib.error
         import urllib.parse
         import urllib.request
@@ -37,11 +42,14 @@ def http_transport(base_url: str, api_key: str, units: str = "metric", lang: str
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
+        except (OSError, http.client.HTTPException) as err:
+            return NO_RESPONSE, f"{type(err).__name__}: {err}"
     return fetch
 
 
 def fetch_responses(locations: DataFrame, transport: Transport, partitions: int | None = None) -> DataFrame:
-    """One response per active place, fetched in parallel (``mapInPandas``)."""
+    """One response per active place, fetched in as many tasks at a time as
+    ``partitions`` says (the cluster's default parallelism if not given)."""
     def fetch_batches(batches):
         for pdf in batches:
             statuses, bodies, times = [], [], []
@@ -54,8 +62,7 @@ def fetch_responses(locations: DataFrame, transport: Transport, partitions: int
                                 "status": statuses, "body": bodies, "fetched_at": times})
 
     active = locations.filter(F.col("active")).select("location_id", "query")
-    if partitions:
-        active = active.repartition(partitions)
+    active = active.repartition(partitions or locations.sparkSession.sparkContext.defaultParallelism)
     return active.mapInPandas(fetch_batches, FETCHED_SCHEMA)
 
 
@@ -72,7 +79,8 @@ def fetch_to_bronze(locations: DataFrame, transport: Transport, warehouse, run_i
 
     fetched = checkpointed(fetch_responses(locations, transport, partitions), eager=True)
     stored = warehouse.read(table, schemas.RAW_RESPONSES)
-    rows = (assign_ids(fetched, ["location_id"], max_id(stored, "response_id"), id_col="response_id")
+    rows = (assign_ids(fetched, ["location_id"], max_id(stored, "response_id"), id_col="response_id",
+                       checkpointed_input=True)
             .withColumn("run_id", F.lit(int(run_id)).cast("bigint"))
             .select(*schemas.RAW_RESPONSES.fieldNames()))
     warehouse.append(rows, table)

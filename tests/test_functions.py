@@ -27,6 +27,7 @@ def test_round2_matches_exact_decimal_rounding(spark):
         for _ in range(60):
             xs = [round(rnd.uniform(-30, 45), 2) for _ in range(n)]
             values.append(sum(xs) / n)
+    values += [rnd.uniform(1, 10) * 10 ** e for e in range(9, 12) for _ in range(40)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
     got = {r.i: r.x for r in rounded(df, "x").collect()}
     assert all(got[i] == exact_round2(v) for i, v in enumerate(values))
@@ -126,10 +127,12 @@ def test_wind_sectors(spark, deg, sector):
 
 
 def test_round2_edge_values(spark):
-    df = spark.createDataFrame([(1, None), (2, float("nan")), (3, 123456789012.345), (4, -0.004)],
+    df = spark.createDataFrame([(1, None), (2, float("nan")), (3, 123456789012.345), (4, -0.004),
+                                (5, 12345678901234.56)],
                                "i int, x double")
     got = {r.i: r.x for r in rounded(df, "x").collect()}
     assert got[1] is None
     assert got[2] != got[2]  # NaN stays NaN
     assert got[3] == 123456789012.35
     assert got[4] == 0.0
+    assert got[5] == 12345678901234.6  # 15 digits

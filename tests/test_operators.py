@@ -57,7 +57,7 @@ def test_trailing_window_matches_brute_force(spark):
 
 def test_assign_ids_are_distinct_above_start_and_repeatable(spark):
     df = spark.range(1000).withColumnRenamed("id", "key")
-    first = {r.key: r.id for r in assign_ids(df, ["key"], 5000, buckets=7).collect()}
-    again = {r.key: r.id for r in assign_ids(df.repartition(3), ["key"], 5000, buckets=7).collect()}
+    first = {r.key: r.id for r in assign_ids(df, ["key"], 5000, rows_per_bucket=150).collect()}
+    again = {r.key: r.id for r in assign_ids(df.repartition(3), ["key"], 5000, rows_per_bucket=150).collect()}
     assert first == again
     assert len(set(first.values())) == 1000 and min(first.values()) > 5000
