@@ -109,11 +109,13 @@ def store_history(warehouse: Warehouse, rows: DataFrame, load: str, checkpointed
                       HISTORY, [DAY, BATCH], checkpointed_input)
 
 
-def load_batch(raw: DataFrame, history: DataFrame, warehouse: Warehouse, load: str | None = None) -> DataFrame:
+def load_batch(raw: DataFrame, history: DataFrame | None, warehouse: Warehouse,
+               load: str | None = None) -> DataFrame:
     """Load raw responses into the warehouse history; return the new rows.
 
     Rejects go to the ``response_rejects`` side table. Accepted records whose
-    response no other load has brought get ids above every stored id. Each call is a
+    response no other load has brought get ids above every stored id and every id of
+    ``history``, observations kept elsewhere (None if there are none). Each call is a
     load of its own unless ``load`` names it: a named load that runs again, as after
     a stop, replaces what it wrote. Either way every response is stored once.
     """
@@ -132,13 +134,12 @@ def load_batch(raw: DataFrame, history: DataFrame, warehouse: Warehouse, load: s
     warehouse.replace(rejects, REJECTS, [BATCH])
 
     observed = parsed.filter(F.col("reason").isNull()).select("response_id", *schemas.HISTORY_COLUMNS)
-    stored = history.select("id").unionByName(earlier.select("id"))
-    fresh = (with_new_ids(observed, max_id(stored), checkpointed_input=True)
+    last = max(max_id(ids) for ids in (earlier, history) if ids is not None)
+    fresh = (with_new_ids(observed, last, checkpointed_input=True)
              .join(earlier.select("response_id"), "response_id", "left_anti"))
     # No partition that is replaced here is read: ``earlier`` leaves out this load's.
     store_history(warehouse, fresh.select("response_id", *schemas.HISTORY_COLUMNS), load, checkpointed_input=True)
-    return check_history_columns(
-        stored_history(warehouse).filter(F.col(BATCH) == f"load-{load}").select(*schemas.HISTORY_COLUMNS))
+    return check_history_columns(fresh.drop("response_id"))
 
 
 def rejects_by_location(raw: DataFrame) -> DataFrame:
