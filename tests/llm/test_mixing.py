@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm.mixing import mix_sources, target_sizes, taken_words
 
@@ -33,6 +34,19 @@ def test_sources_reach_their_targets(spark):
     assert {k: r.taken for k, r in mixed(docs.repartition(5)).items()} == {k: r.taken for k, r in got.items()}
 
 
+def test_small_sources_reach_their_targets_beside_a_large_one(spark):
+    """Each slot of the mix holds more words than most of the small sources have."""
+    large = spark.range(16).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', 1 << 20)").alias("text"),
+                                   F.lit("a").alias("source"))
+    small = [(100 + i, "w " * (1 + i % 40), f"b{i:03}") for i in range(120)]
+    docs = large.union(spark.createDataFrame(small, "doc_id long, text string, source string"))
+    weights = [1 << 24] + [(1 + i % 40) * (0.5, 1, 2.5)[i % 3] for i in range(120)]
+    documents, schedule = mix_sources(docs, weights)
+    rows = taken_words(documents, schedule).where("id >= 100").collect()
+    assert len(rows) == 120 and all(abs(r.taken - r.target) < 1 for r in rows)
+    assert schedule.agg(F.sum("length")).first()[0] == (16 << 20) + sum(1 + i % 40 for i in range(120))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, "", ""), (2, " \n", "a", "", ""), (3, "x " * 50_000, "a", "", "")], SCHEMA)
     assert {i: r.taken > 0 for (i, _), r in mixed(docs).items()} == {1: False, 2: False, 3: True}
