@@ -1,9 +1,10 @@
 """Main text of web pages by two passes of rules over blocks.
 
 A page is cut into blocks at block-level tags. The first pass decides by where a
-block stands, its share of stop words, its length and its share of link text. Short
-blocks and those between the limits stay open; in the second pass they follow the
-nearest decided neighbours in the same part of the page.
+block stands, its share of stop words, its length and its share of link text. Short blocks
+and long ones with few stop words, such as tables, code and lists of names, stay open;
+in the second pass they follow the nearest decided neighbours in the same part of the
+page. Stop words count only on pages that are written in a language they cover.
 """
 
 from __future__ import annotations
@@ -46,8 +47,10 @@ BOILERPLATE_NAMES = re.compile(
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-#: Limits of the first pass: characters of a short block, shares of stop words and of link text.
-SHORT, FEW_STOPS, MANY_STOPS, MANY_LINKS = 70, 0.10, 0.25, 0.5
+#: Chinese, Japanese and Korean characters; each says about as much as three letters.
+_WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
+#: Limits of the first pass: letters of a short block, shares of stop words and of link text.
+SHORT, MANY_STOPS, MANY_LINKS = 70, 0.25, 0.5
 
 
 class Block(NamedTuple):
@@ -124,17 +127,35 @@ def blocks_of(html: str) -> list[Block]:
     return out
 
 
-def first_pass(block: Block) -> bool | None:
-    """True for article text, False for the rest, None where the block alone can't tell."""
-    words = [w.strip(".,;:!?\"'()").lower() for w in block.text.split()]
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
-    if block.boilerplate or block.link_chars > MANY_LINKS * len(block.text):
-        return False
-    if len(block.text) < SHORT:
-        return None
-    if stops >= MANY_STOPS:
-        return True
-    return None if block.part or stops >= FEW_STOPS else False
+def stop_words(text: str) -> tuple[int, int]:
+    """How many words of a text are stop words, and how many it has. Where no spaces
+    part the words, two characters count as one."""
+    words = [w.strip(".,;:!?\"'()").lower() for w in text.split()]
+    return sum(w in STOP_WORDS for w in words), len(words) + len(_WIDE.findall(text)) // 2
+
+
+def mostly_links(block: Block) -> bool:
+    return block.link_chars > MANY_LINKS * len(block.text)
+
+
+def first_pass(blocks: list[Block]) -> list[bool | None]:
+    """True for article text, False for the rest, None where the block alone can't tell.
+
+    On a page whose text as a whole has few stop words, every long block with few
+    links is article text.
+    """
+    counts = [stop_words(b.text) for b in blocks]
+    plain = [n for b, n in zip(blocks, counts) if not mostly_links(b)]
+    covered = sum(n for n, _ in plain) >= MANY_STOPS * sum(n for _, n in plain)
+    labels: list[bool | None] = []
+    for block, (stops, words) in zip(blocks, counts):
+        if mostly_links(block):
+            labels.append(False)
+        elif len(block.text) + 2 * len(_WIDE.findall(block.text)) < SHORT:
+            labels.append(None)
+        else:
+            labels.append(True if not covered or stops >= MANY_STOPS * words else None)
+    return labels
 
 
 def main_text(html: str) -> str:
@@ -149,7 +170,7 @@ def main_text(html: str) -> str:
     if any(b.part and not b.boilerplate for b in blocks):
         blocks = [b for b in blocks if b.part]
     blocks = [b for b in blocks if not b.boilerplate]
-    labels = [first_pass(b) for b in blocks]
+    labels = first_pass(blocks)
     before: list[bool | None] = []
     after: list[bool | None] = []
     for found, order in ((before, range(len(blocks))), (after, range(len(blocks) - 1, -1, -1))):

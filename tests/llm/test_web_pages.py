@@ -18,6 +18,17 @@ def test_open_blocks_follow_their_neighbours():
     assert main_text(page) == f"Title\n{LONG}"
 
 
+def test_pages_in_other_languages_and_without_sentences():
+    menu = "<ul>" + "".join(f'<li><a href="/{k}">Menu {k}</a>' for k in range(9)) + "</ul>"
+    russian = "Городской совет сообщил, что новый мост через реку откроют для пешеходов и машин в понедельник утром."
+    polish = "Rada miasta ogłosiła, że nowy most nad rzeką zostanie otwarty dla pieszych oraz samochodów w poniedziałek."
+    chinese = "市议会宣布，新建的跨河大桥将于星期一上午向行人和车辆开放。"
+    names = "Anna Smith, Ben Jones, Carla Brown, David Miller, Emma Wilson, Frank Moore, Grace Taylor, Henry Clark"
+    for text in (russian, polish, chinese, names):
+        assert main_text(f"{menu}<h1>1234</h1><p>{text}</p><p>5678</p><p>{text}</p>{menu}") == f"1234\n{text}\n5678\n{text}"
+    assert main_text(f"{menu}<p>{LONG}</p><pre>{names}</pre><p>5678</p>{menu}") == f"{LONG}\n{names}\n5678"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "<p><b>" + "of the " * 60_000, 0), (4, "<<>&#0;<a <p", 0)],
                                   "page_id long, html string, text int")
