@@ -3,14 +3,16 @@
 A page is cut into blocks at block-level tags. The first pass decides by where a
 block stands, its share of stop words, its length and its share of link text. Short blocks
 and long ones with few stop words, such as tables, code and lists of names, stay open;
-in the second pass they follow the nearest decided neighbours in the same part of the
-page. Stop words count only on pages that are written in a language they cover.
+in the second pass they follow the nearest decided neighbours. Stop words count only on
+pages that are written in a language they cover. Where a page marks its article, all of
+it is kept but boilerplate and a menu at its start.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,15 +53,20 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|d
 _WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Limits of the first pass: letters of a short block, shares of stop words and of link text.
 SHORT, MANY_STOPS, MANY_LINKS = 70, 0.25, 0.5
+#: Fewest links of a menu at the start of an article.
+MENU_LINKS = 4
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags. ``part`` names the article or the rest."""
+    """Text between two block-level tags. ``part`` numbers the article, 0 outside of any."""
 
     text: str
     link_chars: int
     part: int
     boilerplate: bool
+    links: int
+    heading: bool
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -67,16 +74,17 @@ def blocks_of(html: str) -> list[Block]:
     out: list[Block] = []
     text: list[str] = []
     open_tags: list[tuple[str, bool, int]] = []  # name, boilerplate inside, part inside
-    links = link_chars = parts = place = 0
+    links = link_chars = n_links = parts = place = 0
 
     def close() -> None:
-        nonlocal link_chars
+        nonlocal link_chars, n_links
         joined = " ".join(unescape("".join(text)).split())
         if joined:
             boilerplate, part = open_tags[-1][1:] if open_tags else (False, 0)
-            out.append(Block(joined, link_chars, part, boilerplate))
+            heading = any(t[0] in HEADINGS for t in open_tags)
+            out.append(Block(joined, link_chars, part, boilerplate, n_links, heading))
         text.clear()
-        link_chars = 0
+        link_chars = n_links = 0
 
     def add(piece: str) -> None:
         nonlocal link_chars
@@ -96,6 +104,7 @@ def blocks_of(html: str) -> list[Block]:
             continue
         if name == "a":
             links = 0 if ending else 1
+            n_links += links
         if name == "br":
             text.append(" ")
         named = not ending and name in ("span", "label") and BOILERPLATE_NAMES.search(
@@ -158,33 +167,39 @@ def first_pass(blocks: list[Block]) -> list[bool | None]:
     return labels
 
 
+def without_menu(article: list[Block]) -> list[Block]:
+    """An article without the menu at its start: several links before its first heading
+    or text. Links further down belong to what introduces them."""
+    start = next((i for i, b in enumerate(article) if b.heading or not mostly_links(b)), 0)
+    return article[start:] if sum(b.links for b in article[:start]) >= MENU_LINKS else article
+
+
 def main_text(html: str) -> str:
     """The article of a page, its blocks joined by line ends.
 
-    Where a page marks an article, text outside it is none. An open block takes the
-    label of its nearest decided neighbours in its part, where one that is article text
-    is enough; boilerplate is no neighbour. Open blocks of a marked article are kept,
-    and so are those of a page on which nothing is decided.
+    Where a page marks articles, their text is kept and no other. Elsewhere an open block
+    takes the label of its nearest decided neighbours, where one that is article text
+    is enough; boilerplate is no neighbour. Open blocks of a page on which nothing is
+    decided are kept.
     """
-    blocks = blocks_of(html)
-    if any(b.part and not b.boilerplate for b in blocks):
-        blocks = [b for b in blocks if b.part]
-    blocks = [b for b in blocks if not b.boilerplate]
+    blocks = [b for b in blocks_of(html) if not b.boilerplate]
+    if any(b.part for b in blocks):
+        articles = groupby((b for b in blocks if b.part), key=lambda b: b.part)
+        return "\n".join(b.text for _, article in articles for b in without_menu(list(article)))
     labels = first_pass(blocks)
     before: list[bool | None] = []
     after: list[bool | None] = []
-    for found, order in ((before, range(len(blocks))), (after, range(len(blocks) - 1, -1, -1))):
-        last: dict[int, bool] = {}
-        for i in order:
-            found.append(last.get(blocks[i].part))
-            if labels[i] is not None:
-                last[blocks[i].part] = labels[i]
+    for found, order in ((before, labels), (after, reversed(labels))):
+        last = None
+        for label in order:
+            found.append(last)
+            last = last if label is None else label
     after.reverse()
     kept = []
     for block, label, *near in zip(blocks, labels, before, after):
         if label is None:
             decided = [x for x in near if x is not None]
-            label = bool(block.part) or not decided or any(decided)
+            label = not decided or any(decided)
         if label:
             kept.append(block.text)
     return "\n".join(kept)

@@ -29,6 +29,14 @@ def test_pages_in_other_languages_and_without_sentences():
     assert main_text(f"{menu}<p>{LONG}</p><pre>{names}</pre><p>5678</p>{menu}") == f"{LONG}\n{names}\n5678"
 
 
+def test_linked_text_of_an_article_stays():
+    menu = "".join(f'<li><a href="/{k}">Menu {k}</a>' for k in range(5))
+    page = f"""<main><ul>{menu}</ul><h1><a href="/1">Open on Monday</a></h1><p>{LONG}</p><p>See <a href="/2">the plan of
+    the bridge</a>.</p><ul><li><a href="/3">Anna Smith</a><li><a href="/4">Ben Jones</a> (chair)</ul></main>"""
+    assert main_text(page) == f"Open on Monday\n{LONG}\nSee the plan of the bridge.\nAnna Smith\nBen Jones (chair)"
+    assert main_text(f"<main><ul>{menu}</ul></main>") == "\n".join(f"Menu {k}" for k in range(5))
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "<p><b>" + "of the " * 60_000, 0), (4, "<<>&#0;<a <p", 0)],
                                   "page_id long, html string, text int")
