@@ -27,15 +27,21 @@ class Rule(NamedTuple):
 
 RULES = (Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("example.org", "/en/1", "block"),
          Rule("com", "/fr/", "allow"), Rule("com", "/de/", "block"))
-#: Share of a score that flows on in each round, and the number of rounds.
-DAMPING, ROUNDS = 0.7, 8
-_LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^/?#"'\s>]+)"""
+#: Share of a score that flows on in each round. Rounds end when no score grows by more
+#: than ``TOLERANCE`` of itself; scores that differ by less than ``MARGIN`` are equal.
+DAMPING, TOLERANCE, MARGIN = 0.7, 1e-6, 1e-5
+#: No score that reaches a host is less, however long and branched its way.
+LEAST = 1e-290
+_LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
+
+
+def _lower(host: Column) -> Column:
+    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def host_of(url: Column) -> Column:
     """The lower-cased part between the first ``://`` and ``/``, ``?``, ``#`` or the end."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return _lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
 
 
 def path_of(url: Column) -> Column:
@@ -57,8 +63,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Distinct links (src, dst) between hosts: those of the pages' markup, and one
     each way between a host and the domain above it that has two labels or more."""
     links = pages.select("host", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), F.lit(1)))).alias("url")).select(
-        F.col("host").alias("src"), host_of(F.col("url")).alias("dst"))
+        F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), F.lit(1)))).alias("dst")).select(
+        F.col("host").alias("src"), _lower(F.col("dst")).alias("dst"))
     up = (pages.select("host").distinct().where("host like '%.%.%'")
           .select(F.col("host").alias("src"), F.expr("substring(host, instr(host, '.') + 1)").alias("dst")))
     return links.union(up).union(up.select("dst", "src")).where("src <> dst and src <> '' and dst <> ''").distinct()
@@ -68,21 +74,35 @@ def host_scores(seeds: DataFrame, links: DataFrame, ws: Workspace) -> DataFrame:
     """``host``, ``trust`` and ``distrust`` of every host that a seed reaches.
 
     ``seeds`` has ``host``, ``good`` and ``bad``: its shares of all trust and distrust.
+    Takes as many rounds as the longest way from a seed to a host has links, and then
+    until the scores have settled.
     """
     out = links.groupBy("src").agg((F.lit(DAMPING) / F.count("*")).alias("down"))
     back = links.groupBy("dst").agg((F.lit(DAMPING) / F.count("*")).alias("up"))
     flows = ws.stage(links.join(out, "src").join(back, "dst"), "flows")
-    start = ws.stage(seeds.select("host", F.col("good").alias("trust"), F.col("bad").alias("distrust")), "scores-0")
-    again = start.select("host", (F.col("trust") * (1 - DAMPING)).alias("trust"),
-                         (F.col("distrust") * (1 - DAMPING)).alias("distrust"))
-    scores, zero = start, F.lit(0.0)
-    for step in range(1, ROUNDS + 1):
+    start = ws.stage(seeds.select("host", (F.col("good") * (1 - DAMPING)).alias("trust"),
+                                  (F.col("bad") * (1 - DAMPING)).alias("distrust")), "scores-0")
+    scores, zero, step, growth = start, F.lit(0.0), 0, 1.0
+    while growth > TOLERANCE:
+        step += 1
         forward = flows.join(scores.withColumnRenamed("host", "src"), "src").select(
-            F.col("dst").alias("host"), F.col("trust") * F.col("down"), zero)
+            F.col("dst").alias("host"), F.col("trust") * F.col("down"), zero, zero, zero)
         reverse = flows.join(scores.withColumnRenamed("host", "dst"), "dst").select(
-            F.col("src").alias("host"), zero, F.col("distrust") * F.col("up"))
-        scores = ws.stage(again.union(forward).union(reverse).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), f"scores-{step}")
+            F.col("src").alias("host"), zero, F.col("distrust") * F.col("up"), zero, zero)
+        summed = (start.select("*", zero.alias("trust_before"), zero.alias("distrust_before"))
+                  .union(forward).union(reverse)
+                  .union(scores.select("host", zero, zero, "trust", "distrust")).groupBy("host"))
+        names = ("trust", "distrust")
+        scores = ws.stage(
+            summed.agg(*[F.sum(n).alias(n) for n in (*names, "trust_before", "distrust_before")])
+            .withColumns({n: F.when(F.col(n) > 0, F.greatest(n, F.lit(LEAST))).otherwise(0.0) for n in names})
+            .select("host", *names, F.greatest(*[
+                F.when(F.col(n) > 0, 1 - F.col(f"{n}_before") / F.col(n)).otherwise(0.0) for n in names]).alias("growth")),
+            f"scores-{step}")
+        growth = scores.agg(F.max("growth")).first()[0] or 0.0
+        scores = scores.drop("growth")
+        if step > 1:
+            ws.drop(f"scores-{step - 1}")
     return scores
 
 
@@ -105,7 +125,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "
     good, bad = counts.agg(F.sum("good"), F.sum("bad")).first()
     seeds = counts.select("host", (F.col("good") / F.lit(good or 1)).alias("good"),
                           (F.col("bad") / F.lit(bad or 1)).alias("bad"))
-    blocked = host_scores(seeds, links, ws).where("distrust > trust + 1e-12").select(
+    blocked = host_scores(seeds, links, ws).where(F.col("distrust") > F.col("trust") * (1 + MARGIN)).select(
         "host", F.lit("block").alias("spread"))
     return (join_small(judged, ws.stage(blocked, "blocked"), "host", "left")
             .select(id_col, "host", "path", F.col("found.rule").alias("rule"),

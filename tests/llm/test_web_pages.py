@@ -60,3 +60,13 @@ def test_longest_rule_then_links_decide(spark):
         7: ("other.net", "/", None, "allow"), 8: ("", "", None, "allow"), 9: ("", "", None, "allow"),
         10: ("example.org", "", None, "block")}
     assert filter_urls(pages.where("false")).collect() == []
+
+
+def test_distrust_reaches_far_hosts_over_many_links(spark):
+    """Twelve links from the blocked page, each to a host that ten others link to."""
+    rows = [("http://bad.com/de/1", "")] + [
+        (f"http://h{k}-{j}.net/", f'<a href="//{f"h{k - 1}-0.net" if k else "BAD.com"}/x">') for k in range(12) for j in range(10)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate([*rows, ("http://other.net/", "")])],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in filter_urls(pages).collect()}
+    assert got == {i: "block" for i in range(121)} | {121: "allow"}
