@@ -12,8 +12,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Marks the six ASCII white-space bytes.
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _STEP = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
@@ -70,12 +71,25 @@ def text_chunks(column: pa.Array, most_bytes: int = 1 << 19) -> Iterator[tuple[s
         start = end
 
 
-def word_chunks(column: pa.Array) -> Iterator[Chunk]:
-    """Word hashes of every text of an Arrow column."""
+def running_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors from which ``span_hashes`` gets the hash of any stretch of bytes."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
+    return sums, down
+
+
+def span_hashes(sums: np.ndarray, inverse: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start up to its end, A-Z taken as a-z."""
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def word_chunks(column: pa.Array, breaks: np.ndarray = SPACE) -> Iterator[Chunk]:
+    """Word hashes of every text of an Arrow column; ``breaks`` marks the bytes that
+    no word holds."""
     for rows, data, offsets in text_chunks(column):
         n = len(data)
-        up, down = _powers(n + 1)
-        inner = ~_SPACE[data]
+        inner = ~breaks[data]
         edge = np.zeros(n + 1, bool)
         edge[offsets] = True
         start = inner & edge[:n]
@@ -83,9 +97,8 @@ def word_chunks(column: pa.Array) -> Iterator[Chunk]:
         end = inner & edge[1:]
         end[:-1] |= inner[:-1] & ~inner[1:]
         starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up[:n], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * down[starts])
+        sums, down = running_hashes(data)
+        hashes = span_hashes(sums, down, starts, ends)
         yield Chunk(rows, data, starts, ends, hashes, np.searchsorted(starts, offsets), sums, down)
 
 
