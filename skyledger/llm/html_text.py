@@ -5,14 +5,15 @@ block stands, its share of stop words, its length and its share of link text. Sh
 and long ones with few stop words, such as tables, code and lists of names, stay open;
 in the second pass they follow the nearest decided neighbours. Stop words count only on
 pages that are written in a language they cover. Where a page marks its article, all of
-it is kept but boilerplate and a menu at its start.
+it is kept but what its markup calls a menu, notice, advert, form or comment.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
-from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -40,51 +41,95 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rt rp s samp small "
     "span strike strong sub sup time tt u var wbr".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role that name menus, notices, adverts, shares and comments.
+#: What may stand before and after the part of a class, id or role that names its use.
+_BEFORE = (r"(?:(?:site|page|main|top|left|right|global|primary|secondary|post|article|entry|user|reader|blog|wp|js|sticky|"
+           r"social|cookie|google|header|footer)[-_]+)*")
+_AFTER = (r"(?:[-_]+(?:area|banner|bar|block|box|buttons?|consent|container|content|form|icons?|inner|items?|links?|list|menu|"
+          r"message|notice|panel|popup|posts?|section|slot|text|thread|title|unit|widget|wrap|wrapper|\d+))*")
+#: Names of menus, notices, adverts, shares and comments, and those that can mean other things too.
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|alert|banner|sidebar|"
-    r"side-?bar|menus?|nav\w*|breadcrumbs?|toolbar|share|sharing|social|comments?|disqus|replies|related|recommended|"
-    r"newsletter|subscribe|signup|login|search|popup|modal|overlay|footer|masthead|site-header|page-header|"
-    r"contentinfo|complementary|navigation|skip-link|pagination|pager|widget)(?:$|[\s_-])", re.I)
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+    _BEFORE + r"(?:ads?|advert\w*|adsense|sponsor(?:ed)?|promoted|cookies?|gdpr|consent|comments?|commentlist|disqus|replies|"
+    r"breadcrumbs?|share|sharing|related|recommended|newsletter|sidebar|side-bar|footer|masthead|site-header|page-header|"
+    r"pagination|pager|nav|navbar|navigation|menus?|skip-link|contentinfo|complementary)" + _AFTER, re.I)
+UNSURE_NAMES = re.compile(
+    _BEFORE + r"(?:notices?|alert|banner|social|promo\w*|toolbar|subscribe|signup|login|search|popup|modal|overlay|widget)"
+    + _AFTER, re.I)
+_TEASER = re.compile(_BEFORE + "teaser" + _AFTER, re.I)
+_NAME = re.compile(r"/?[a-zA-Z][^\s/>]*")
+_NEXT = re.compile("[>\"']")
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Chinese, Japanese and Korean characters; each says about as much as three letters.
 _WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Limits of the first pass: letters of a short block, shares of stop words and of link text.
 SHORT, MANY_STOPS, MANY_LINKS = 70, 0.25, 0.5
-#: Fewest links of a menu at the start of an article.
-MENU_LINKS = 4
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags. ``part`` numbers the article, 0 outside of any."""
+    """Text between two block-level tags. ``part`` numbers the article, 0 outside of any.
+    ``doubt`` is 0 for what may be article text, 1 for an article inside an element named
+    like boilerplate, 2 for boilerplate."""
 
     text: str
     link_chars: int
     part: int
-    boilerplate: bool
-    links: int
-    heading: bool
+    doubt: int
+
+
+def tags_of(html: str) -> Iterator[tuple[int, int, str, str]]:
+    """Start, end, name and attributes of each tag, in one pass; an ending tag's name
+    begins with a slash, comments and declarations have none. Broken markup may leave a
+    quote open up to the end of the page: from there on quotes no longer protect a ``>``."""
+    place, quotes = 0, True
+    while (start := html.find("<", place)) >= 0:
+        place = start + 1
+        if html.startswith("<!--", start):
+            end = html.find("-->", start + 4)
+            place = end + 3 if end >= 0 else len(html)
+            yield start, place, "", ""
+            continue
+        name = _NAME.match(html, place)
+        if not name and html[place:place + 1] not in ("!", "?"):
+            continue
+        end, at = -1, name.end() if name else place
+        while quotes and name and (mark := _NEXT.search(html, at)):
+            if mark[0] == ">":
+                end = mark.start()
+                break
+            at = html.find(mark[0], mark.end()) + 1
+            if not at:
+                break
+        if end < 0:
+            quotes = quotes and not name
+            end = html.find(">", place)
+        if end < 0:  # cut off at the end of the page
+            yield start, len(html), "", ""
+            return
+        place = end + 1
+        yield start, place, name[0].lower() if name else "", html[name.end():end] if name else ""
+
+
+def is_boilerplate(names: list[str], in_article: bool) -> bool:
+    """Whether an element's class, id and role name boilerplate. Only whole names count,
+    and inside an article the unsure ones only if the element has no other name."""
+    return any(BOILERPLATE_NAMES.fullmatch(n) for n in names) or (
+        (len(names) == 1 or not in_article) and any(UNSURE_NAMES.fullmatch(n) for n in names))
 
 
 def blocks_of(html: str) -> list[Block]:
     """The non-empty blocks of a page, white space joined and references decoded."""
     out: list[Block] = []
     text: list[str] = []
-    open_tags: list[tuple[str, bool, int]] = []  # name, boilerplate inside, part inside
-    links = link_chars = n_links = parts = place = 0
+    open_tags: list[tuple[str, int, int]] = [("", 0, 0)]  # name, doubt and part inside
+    opened: Counter[str] = Counter()
+    links = link_chars = parts = place = 0
 
     def close() -> None:
-        nonlocal link_chars, n_links
-        joined = " ".join(unescape("".join(text)).split())
-        if joined:
-            boilerplate, part = open_tags[-1][1:] if open_tags else (False, 0)
-            heading = any(t[0] in HEADINGS for t in open_tags)
-            out.append(Block(joined, link_chars, part, boilerplate, n_links, heading))
+        nonlocal link_chars
+        if joined := " ".join(unescape("".join(text)).split()):
+            _, doubt, part = open_tags[-1]
+            out.append(Block(joined, link_chars, part, doubt))
         text.clear()
-        link_chars = n_links = 0
+        link_chars = 0
 
     def add(piece: str) -> None:
         nonlocal link_chars
@@ -92,46 +137,57 @@ def blocks_of(html: str) -> list[Block]:
         if links:
             link_chars += len(piece)
 
-    while tag := _TAG.search(html, place):
-        add(html[place:tag.start()])
-        place = tag.end()
-        ending, name, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
+    for start, end, name, attributes in tags_of(html):
+        if start < place:  # inside a script or the like
+            continue
+        add(html[place:start])
+        place = end
         if not name:
             continue
+        ending, name = name[0] == "/", name.lstrip("/")
         if name in RAW_TAGS and not ending:
-            end = re.compile(rf"</{name}\s*>", re.I).search(html, place)
-            place = end.end() if end else len(html)
+            stop = re.compile(rf"</{name}\s*>", re.I).search(html, place)
+            place = stop.end() if stop else len(html)
             continue
         if name == "a":
             links = 0 if ending else 1
-            n_links += links
         if name == "br":
             text.append(" ")
-        named = not ending and name in ("span", "label") and BOILERPLATE_NAMES.search(
-            " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)))
-        if name in INLINE_TAGS and not named and not (ending and any(t[0] == name for t in open_tags[-1:])):
+        known = {} if ending else {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)}
+        names = " ".join(known.get(k, "") for k in ("class", "id", "role")).split()
+        _, doubt, part = open_tags[-1]
+        if name in INLINE_TAGS and not (name in ("span", "label") and names and is_boilerplate(names, part > 0)) and not (
+                ending and open_tags[-1][0] == name):
             continue
         close()
         if ending:
-            if any(t[0] == name for t in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
+            if opened[name]:
+                while (last := open_tags.pop()[0]) != name:
+                    opened[last] -= 1
+                opened[name] -= 1
             continue
         links = 0
         if name in VOID_TAGS or attributes.endswith("/"):
             continue
-        if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_tags and open_tags[-1][0] == name:
-            open_tags.pop()
-        boilerplate, part = open_tags[-1][1:] if open_tags else (False, 0)
-        if name in ("article", "main") and not part:
-            parts += 1
-            part = parts
-        names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
-        container = name not in ("html", "body", "article", "main")
-        boilerplate = boilerplate or name in BOILERPLATE_TAGS or (name == "header" and not part) or (
-            container and bool(BOILERPLATE_NAMES.search(names) or _HIDDEN.search(attributes)))
-        open_tags.append((name, boilerplate, part))
-    add(re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", html[place:]))  # a tag cut off at the end is no text
+        if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_tags[-1][0] == name:
+            opened[open_tags.pop()[0]] -= 1
+            _, doubt, part = open_tags[-1]
+        hidden = "hidden" in known or known.get("aria-hidden") == "true" or re.search(
+            r"display\s*:\s*none", known.get("style", ""), re.I)
+        if name in ("article", "main") and not (name == "article" and any(
+                BOILERPLATE_NAMES.fullmatch(n) or _TEASER.fullmatch(n) for n in names)):
+            if not part:
+                parts += 1
+                part = parts
+        elif name in BOILERPLATE_TAGS or (name == "header" and not part) or hidden:
+            doubt = 2
+        elif name not in ("html", "body") and names and is_boilerplate(names, part > 0):
+            doubt = 2 if part or name == "article" else max(doubt, 1)
+        elif name == "article":
+            doubt = 2
+        open_tags.append((name, doubt, part))
+        opened[name] += 1
+    add(html[place:])
     close()
     return out
 
@@ -167,25 +223,19 @@ def first_pass(blocks: list[Block]) -> list[bool | None]:
     return labels
 
 
-def without_menu(article: list[Block]) -> list[Block]:
-    """An article without the menu at its start: several links before its first heading
-    or text. Links further down belong to what introduces them."""
-    start = next((i for i, b in enumerate(article) if b.heading or not mostly_links(b)), 0)
-    return article[start:] if sum(b.links for b in article[:start]) >= MENU_LINKS else article
-
-
 def main_text(html: str) -> str:
     """The article of a page, its blocks joined by line ends.
 
-    Where a page marks articles, their text is kept and no other. Elsewhere an open block
-    takes the label of its nearest decided neighbours, where one that is article text
-    is enough; boilerplate is no neighbour. Open blocks of a page on which nothing is
-    decided are kept.
+    Where a page marks articles, their text is kept and no other; one inside an element
+    named like boilerplate counts only if the page has no other text. Elsewhere an open
+    block takes the label of its nearest decided neighbours, where one that is article
+    text is enough; boilerplate is no neighbour. Open blocks of a page on which nothing
+    is decided are kept.
     """
-    blocks = [b for b in blocks_of(html) if not b.boilerplate]
+    every = blocks_of(html)
+    blocks = [b for b in every if not b.doubt] or [b for b in every if b.doubt == 1 and b.part]
     if any(b.part for b in blocks):
-        articles = groupby((b for b in blocks if b.part), key=lambda b: b.part)
-        return "\n".join(b.text for _, article in articles for b in without_menu(list(article)))
+        return "\n".join(b.text for b in blocks if b.part)
     labels = first_pass(blocks)
     before: list[bool | None] = []
     after: list[bool | None] = []

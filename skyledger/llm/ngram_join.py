@@ -79,9 +79,7 @@ def _sketches(width: int, num: int, den: int):
                     bands = size_bands(num, den, 2 * largest)
                 keys = [sketch_keys(s, bands, num, den) for s in sets]
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-                marks = [(int(np.bitwise_xor.reduce(s)), int(mix(s + np.uint64(7)).sum(dtype=np.uint64)))
-                         if len(s) else (0, 0) for s in sets]
-                both = np.array(marks, np.uint64).view(np.int64)
+                both = np.array([_signature(s) for s in sets], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[chunk.rows],
                     pa.array(np.fromiter(map(len, sets), np.int64, len(sets))),
@@ -91,14 +89,25 @@ def _sketches(width: int, num: int, den: int):
     return run
 
 
+def _signature(tokens: np.ndarray) -> tuple[int, int]:
+    """Two 64-bit figures that tell sets apart."""
+    if not len(tokens):
+        return 0, 0
+    return int(np.bitwise_xor.reduce(tokens)), int(mix(tokens + np.uint64(7)).sum(dtype=np.uint64))
+
+
 def _members(width: int):
+    """The sets of texts that have the signature sought: one id may have several texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            sought = batch.column(1).to_numpy().view(np.uint64)
             for chunk in word_chunks(batch.column(0)):
-                sets = [s.tobytes() for s in shingles(chunk, width)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(sets, pa.binary()), *(c[chunk.rows] for c in batch.columns[1:])],
-                    ["members", *batch.schema.names[1:]])
+                sets = shingles(chunk, width)
+                same = pa.array([_signature(s)[0] == int(x) for s, x in zip(sets, sought[chunk.rows])], pa.bool_())
+                found = pa.RecordBatch.from_arrays(
+                    [pa.array([s.tobytes() for s in sets], pa.binary()), *(c[chunk.rows] for c in batch.columns[2:])],
+                    ["members", *batch.schema.names[2:]])
+                yield found.filter(same)
     return run
 
 
@@ -123,7 +132,7 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
 
 def _verify(num: int, den: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id", ignore_index=True)
+        group = group.drop_duplicates("node").sort_values("node", ignore_index=True)
         sets = [np.frombuffer(m, np.uint64) for m in group.members]
         size = np.array([len(s) for s in sets])
         common = intersections(sets)
@@ -139,7 +148,7 @@ def _verify(num: int, den: int):
             if (lowest == root).all():
                 break
             root = lowest
-        return pd.DataFrame({"id": group.id, "root": group.id.values[root],
+        return pd.DataFrame({"node": group.node, "root": group.node.values[root],
                              "links": linked @ group.copies.values})
     return run
 
@@ -152,9 +161,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 80, den: int = 1
     set holds the distinct runs of ``width`` words, or all words of a shorter text
     as one. Documents link at a Jaccard similarity of ``num/den`` or more.
     ``component_id`` is the smallest id that links reach, ``n_links`` the number of
-    other documents that one link away. Null texts and texts without words have an
-    empty set and link with nothing. Ids must be integers; repeated rows count as
-    copies. Other columns are ignored.
+    other rows that one links to. Null texts and texts without words have an empty set
+    and link with nothing. Ids must be integers; a missing one counts as the largest.
+    Every row is a document, also where rows or ids repeat: equal texts link, whatever
+    their ids. Other columns are ignored.
 
     Equal sets are joined once and counted; large candidate groups are compared
     block by block, so no task holds a whole group.
@@ -162,26 +172,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 80, den: int = 1
     spark = docs.sparkSession
     ws = Workspace(spark, "near-duplicates")
     small_batches(spark)
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    no_id = F.lit(2**63 - 1)
+    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("id"), F.col(text_col).alias("text"))
     base = ws.stage(docs.mapInArrow(
-        _sketches(width, num, den),
-        "id long, n long, set_a long, set_b long, keys array<long>"), "sketches")
+        _sketches(width, num, den), "id long, n long, set_a long, set_b long, keys array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "sketches")
 
+    # Each distinct set is a node, named by one of its rows.
     sets = ws.stage(base.where("n > 0").groupBy("set_a", "set_b", "n").agg(
-        F.min("id").alias("first"), F.count("*").alias("copies")), "sets")
-    copies = base.where("n > 0").select("id", "set_a", "set_b").join(
-        sets.where("copies > 1"), ["set_a", "set_b"]).where("id <> first").select("id")
-    distinct = join_small(base, ws.stage(copies, "copies"), "id", "left_anti")
-
-    # A shared sketch links every holder to the smallest one: rows come sorted, so
-    # the first is known without keeping a group in memory.
-    spark_window = "first(id) over (partition by key order by id rows between unbounded preceding and current row)"
-    pairs = (distinct.select("id", F.explode("keys").alias("key"))
-             .select("id", F.expr(spark_window).alias("least"))
-             .where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")))
+        F.min("row").alias("node"), F.min("id").alias("first"), F.count("*").alias("copies")), "sets")
+    copies = base.where("n > 0").select("row", "set_a", "set_b").join(
+        sets.where("copies > 1"), ["set_a", "set_b"]).where("row <> node").select("row")
+    held_keys = (join_small(base, ws.stage(copies, "copies"), "row", "left_anti")
+                 .select(F.col("row").alias("a"), F.explode("keys").alias("key")))
+
+    # A shared sketch links every holder to the first one.
+    shared = ws.stage(held_keys.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
+                      .where("holders > 1").select("key", "b"), "shared")
+    pairs = join_small(held_keys, shared, "key").where("a <> b").select("a", "b")
     groups = ws.stage(connected_components(pairs, ws, "candidates"), "groups")
 
-    held = (groups.join(sets.select(F.col("first").alias("node"), "n", "copies"), "node"))
+    held = groups.join(sets, "node")
     sizes = held.groupBy("component").agg(
         F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_DOCS)).alias("blocks"))
     bins = max(1, groups.count() // 256)
@@ -189,28 +200,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 80, den: int = 1
               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
               .withColumn("grp", F.when(F.col("blocks") > 1, F.col("component"))
                           .otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(bins))))
-              .select(F.col("node").alias("id"), "copies", "grp", "block", "blocks"))
+              .select(F.col("first").alias("id"), "set_a", "node", "copies", "grp", "block", "blocks"))
     members = (join_small(docs, ws.stage(placed, "placed"), "id")
-               .select("text", "id", "copies", "grp", "block", "blocks")
+               .select("text", "set_a", "node", "copies", "grp", "block", "blocks")
                .mapInArrow(_members(width),
-                           "members binary, id long, copies long, grp long, block long, blocks long"))
+                           "members binary, node long, copies long, grp long, block long, blocks long"))
     checked = ws.stage(
         members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-        .groupBy("grp", "i", "j").applyInPandas(_verify(num, den), "id long, root long, links long"),
+        .groupBy("grp", "i", "j").applyInPandas(_verify(num, den), "node long, root long, links long"),
         "checked")
 
-    found = connected_components(
-        checked.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")), ws, "links")
-    links = checked.groupBy("id").agg(F.sum("links").alias("links"))
-    known = (sets.join(links.withColumnRenamed("id", "first"), "first", "left")
-             .join(found.withColumnRenamed("node", "first"), "first", "left")
-             .select("set_a", "set_b", F.coalesce("component", "first").alias("component"),
+    found = ws.stage(connected_components(
+        checked.where("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b")), ws, "links"), "found")
+    named = found.join(sets.select("node", "first"), "node").groupBy("component").agg(F.min("first").alias("component_id"))
+    links = checked.groupBy("node").agg(F.sum("links").alias("links"))
+    known = (sets.join(links, "node", "left").join(found.join(named, "component"), "node", "left")
+             .select("set_a", "set_b", F.coalesce("component_id", "first").alias("component_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
     return (base.select("id", "n", "set_a", "set_b")
             .join(known, ["set_a", "set_b"], "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id"),
+            .select(F.nullif("id", no_id).alias(id_col), F.col("n").alias("n_shingles"),
+                    F.nullif(F.coalesce("component_id", "id"), no_id).alias("component_id"),
                     F.coalesce("links", F.lit(0)).cast("long").alias("n_links")))
 
 

@@ -8,6 +8,8 @@ toxic window.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,8 @@ BUCKETS, PRIOR = 1 << 20, 4.0
 WINDOWS_AT_ONCE = 1024
 #: Most labelled texts that the model learns from, toxic and others.
 MOST_TOXIC, MOST_CLEAN = 2000, 4000
+#: Most code points that it learns from, in all.
+MOST_CHARS = 64 << 20
 
 
 class Model(NamedTuple):
@@ -145,15 +149,35 @@ def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
     return out
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> pd.DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Texts and labels to learn from: up to ``MOST_TOXIC`` toxic and ``MOST_CLEAN``
     other documents with the lowest hashes of their ids, held-out ones excluded."""
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(id_col)).select(id_col, "toxic")
     order = (F.xxhash64(id_col), F.col(id_col))
     picked = known.where("toxic = 1").orderBy(*order).limit(MOST_TOXIC).union(
         known.where("toxic = 0").orderBy(*order).limit(MOST_CLEAN))
-    return (docs.select(id_col, "text").where("text is not null")
-            .join(F.broadcast(picked), id_col).toPandas().sort_values(id_col, ignore_index=True))
+    return docs.select(F.col(id_col).alias("id"), "text").where("text is not null").join(
+        F.broadcast(picked.withColumnRenamed(id_col, "id")), "id")
+
+
+def _fit_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    texts, toxic, size = [], [], 0
+    for batch in batches:
+        for text, label in zip(batch.text, batch.toxic):
+            if size + len(text) <= MOST_CHARS:
+                size += len(text)
+                texts.append(text)
+                toxic.append(label)
+    model = train(pd.Series(texts, dtype=object), pd.Series(toxic, dtype=np.int64))
+    yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+
+def fit_model(sample: DataFrame) -> Model:
+    """``train`` in one task of an executor; only the model comes back. Texts that would
+    take the sample beyond ``MOST_CHARS`` are left out."""
+    fitted = sample.repartition(1).sortWithinPartitions(F.xxhash64("id"), "id", "text").select("text", "toxic")
+    row = fitted.mapInPandas(_fit_task, "model binary").first()
+    return pickle.loads(row.model) if row else train(pd.Series([], dtype=object), pd.Series([], dtype=np.int64))
 
 
 def add_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
@@ -169,6 +193,6 @@ def add_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score_co
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    sample = labelled_sample(docs, read_table(spark, data_dir, "labels"))
-    return add_toxicity(docs, train(sample.text, sample.toxic), score_col="score").select(
+    model = fit_model(labelled_sample(docs, read_table(spark, data_dir, "labels")))
+    return add_toxicity(docs, model, score_col="score").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

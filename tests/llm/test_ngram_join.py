@@ -18,21 +18,22 @@ def words_of(text):
 
 
 def brute_force(rows, width, num, den):
-    """Every pair compared, then links followed from every document."""
-    sets = {}
-    for i, text, *_ in rows:
+    """Every pair of rows compared, then links followed from each."""
+    sets = []
+    for _, text, *_ in rows:
         w = words_of(text or "")
-        sets[i] = {tuple(w[k:k + width]) for k in range(max(1, len(w) - width + 1))} if w else set()
-    links = {i: {j for j in sets if i != j and sets[i] and sets[j]
-                 and den * len(sets[i] & sets[j]) >= num * len(sets[i] | sets[j])} for i in sets}
-    out = {}
-    for i in sets:
+        sets.append({tuple(w[k:k + width]) for k in range(max(1, len(w) - width + 1))} if w else set())
+    links = [{j for j, other in enumerate(sets) if i != j and own and other
+              and den * len(own & other) >= num * len(own | other)} for i, own in enumerate(sets)]
+    out = []
+    for i, row in enumerate(rows):
         seen, todo = {i}, [i]
         while todo:
             for j in links[todo.pop()] - seen:
                 seen.add(j)
                 todo.append(j)
-        out[i] = (len(sets[i]), min(seen), len(links[i]))
+        ids = [rows[j][0] for j in seen if rows[j][0] is not None]
+        out.append((row[0], len(sets[i]), min(ids, default=None), len(links[i])))
     return out
 
 
@@ -53,9 +54,16 @@ def made_up_rows(seed, n):
 
 
 def check(spark, rows, width, num, den):
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links)
-           for r in near_duplicates(spark.createDataFrame(rows, SCHEMA), width, num, den).collect()}
-    assert got == brute_force(rows, width, num, den)
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), width, num, den).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, brute_force(rows, width, num, den)))
+
+
+def test_repeated_rows_and_ids(spark):
+    """Copies of whole rows, one id with several texts, and missing ids."""
+    rows = made_up_rows(4, 80)
+    rows += rows[:10] + rows[:5] + [(rows[k][0], rows[k + 20][1], "", "") for k in range(10)]
+    rows += [(None, rows[k][1] + " end", "", "") for k in range(0, 40, 4)] + [(None, "alone with no id", "", "")] * 2
+    check(spark, rows, 4, 85, 100)
 
 
 def test_links_equal_brute_force(spark):

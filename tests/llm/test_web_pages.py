@@ -1,3 +1,5 @@
+import time
+
 from skyledger.llm.html_text import extract_text, main_text
 from skyledger.llm.url_filter import filter_urls
 
@@ -31,12 +33,49 @@ def test_pages_in_other_languages_and_without_sentences():
 
 def test_linked_text_of_an_article_stays():
     menu = "".join(f'<li><a href="/{k}">Menu {k}</a>' for k in range(5))
-    page = f"""<main><ul>{menu}</ul><h1><a href="/1">Open on Monday</a></h1><p>{LONG}</p><p>See <a href="/2">the plan of
+    page = f"""<main><ul class="menu">{menu}</ul><h1><a href="/1">Open on Monday</a></h1><p>{LONG}</p><p>See <a href="/2">the plan of
     the bridge</a>.</p><ul><li><a href="/3">Anna Smith</a><li><a href="/4">Ben Jones</a> (chair)</ul></main>"""
     assert main_text(page) == f"Open on Monday\n{LONG}\nSee the plan of the bridge.\nAnna Smith\nBen Jones (chair)"
     assert main_text(f"<main><ul>{menu}</ul></main>") == "\n".join(f"Menu {k}" for k in range(5))
 
 
+def test_only_whole_names_reject():
+    for names in ("no-sidebar", "layout-with-sidebar", "content has-banner", "comments-open", "main-content"):
+        assert main_text(f'<div class="{names}"><article><p>{LONG}</p></article></div>') == LONG
+        assert main_text(f'<div id="{names}"><p>{LONG}</p></div>') == LONG
+    for names in ("site-footer", "cookie-banner", "post-comments", "share-buttons", "x sidebar", "ad", "advertisement"):
+        assert main_text(f'<article>{LONG}</article><div class="{names}"><p>Away {LONG}</p></div>') == LONG
+        assert main_text(f'<p>{LONG}</p><div class="{names}"><p>Away {LONG}</p></div>') == LONG
+        assert main_text(f'<article><p>{LONG}</p><div class="{names}"><p>Away {LONG}</p></div></article>') == LONG
+    assert main_text(f'<article><p class="social science">Of the hidden</p><p title="is hidden here">{LONG}</p></article>'
+                     ) == f"Of the hidden\n{LONG}"
+
+
+def test_article_in_a_named_container():
+    assert main_text(f'<div class="widget"><main><p>{LONG}</p></main></div>') == LONG
+    assert main_text(f'<article>{LONG}</article><div class="related"><article>Other {LONG}</article></div>') == LONG
+
+
+def test_articles_that_are_comments_go():
+    for names in ("comment", "comment reply-2", "related", "teaser"):
+        assert main_text(f'<article><h1>One</h1>{LONG}</article><article class="{names}"><p>{LONG}</p></article>') == f"One\n{LONG}"
+    assert main_text(f'<main><p>{LONG}</p><section id="comments"><article><p>{LONG}</p></article></section></main>') == LONG
+
+
+def test_linked_authors_at_the_start_stay():
+    names = ["Anna Smith", "Ben Jones", "Carla Brown", "David Miller", "Emma Wilson"]
+    authors = "".join(f'<li><a href="/{n}">{n}</a></li>' for n in names)
+    assert main_text(f"<article><ul>{authors}</ul><h1>Title</h1><p>{LONG}</p></article>") == "\n".join([*names, "Title", LONG])
+
+
+def test_broken_markup_takes_linear_time():
+    """A megabyte each of unclosed tags, open quotes, nested elements and comments."""
+    for piece in ('<a href="x', "<a '", '<p "\'', "<div>", "<div><b>", "<", "<!", "<!--", "</p", "<p a=", "<td class=ad "):
+        start = time.perf_counter()
+        main_text(piece * (1_000_000 // len(piece)))
+        assert time.perf_counter() - start < 3, piece
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "<p><b>" + "of the " * 60_000, 0), (4, "<<>&#0;<a <p", 0)],
                                   "page_id long, html string, text int")
