@@ -26,8 +26,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the network, trained on the table ``labels``, finds toxic."""
-    sample = toxicity.labelled_sample(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.add_toxicity(docs, toxicity.train(sample.text, sample.toxic), score_col="_toxicity")
+    model = toxicity.fit_model(toxicity.labelled_sample(docs, read_table(spark, sf_dir, "labels")))
+    scored = toxicity.add_toxicity(docs, model, score_col="_toxicity")
     return scored.where("_toxicity < 0.5").select(docs.columns)
 
 
