@@ -183,13 +183,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 80, den: int = 1
         F.min("row").alias("node"), F.min("id").alias("first"), F.count("*").alias("copies")), "sets")
     copies = base.where("n > 0").select("row", "set_a", "set_b").join(
         sets.where("copies > 1"), ["set_a", "set_b"]).where("row <> node").select("row")
-    held_keys = (join_small(base, ws.stage(copies, "copies"), "row", "left_anti")
-                 .select(F.col("row").alias("a"), F.explode("keys").alias("key")))
+    distinct = join_small(base, ws.stage(copies, "copies"), "row", "left_anti")
 
-    # A shared sketch links every holder to the first one.
-    shared = ws.stage(held_keys.groupBy("key").agg(F.min("a").alias("b"), F.count("*").alias("holders"))
-                      .where("holders > 1").select("key", "b"), "shared")
-    pairs = join_small(held_keys, shared, "key").where("a <> b").select("a", "b")
+    # A shared sketch links every holder to the first one: rows come sorted, so it is
+    # known without keeping a group in memory.
+    first = "first(a) over (partition by key order by a rows between unbounded preceding and current row)"
+    pairs = (distinct.select(F.col("row").alias("a"), F.explode("keys").alias("key"))
+             .select("a", F.expr(first).alias("b")).where("a <> b"))
     groups = ws.stage(connected_components(pairs, ws, "candidates"), "groups")
 
     held = groups.join(sets, "node")
