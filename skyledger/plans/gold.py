@@ -87,12 +87,16 @@ def pressure_trend(history: DataFrame) -> DataFrame:
                        "r.weather_description")
 
 
-def condition_pattern(history: DataFrame) -> DataFrame:
-    """Per city, hour of day and condition over all history: count, share of the
-    hour (null conditions count in the hour's total) and the modal description."""
-    counts = (observations(history)
-              .groupBy(CITY, hour_of(TS).alias("hora"), "weather_main", "weather_description")
-              .agg(F.count(F.lit(1)).alias("n")))
+def condition_counts(history: DataFrame, *more: Column) -> DataFrame:
+    """Observations ``n`` per city, hour of day, condition and description, and by the
+    columns ``more``. Counts of separate rows add up, so a day's can be stored."""
+    return (observations(history)
+            .groupBy(CITY, hour_of(TS).alias("hora"), "weather_main", "weather_description", *more)
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def pattern_of_counts(counts: DataFrame) -> DataFrame:
+    """The condition pattern from one row per city, hour, condition and description."""
     hour_total = F.sum("n").over(Window.partitionBy(CITY, "hora"))
     d = F.col("weather_description")
     modal_order = F.struct(-F.col("n"), d.isNull(), d)
@@ -107,6 +111,12 @@ def condition_pattern(history: DataFrame) -> DataFrame:
                     round2(F.col("ocorrencias") * 100.0 / F.col("_hour_total")).alias("percentual")))
 
 
+def condition_pattern(history: DataFrame) -> DataFrame:
+    """Per city, hour of day and condition over all history: count, share of the
+    hour (null conditions count in the hour's total) and the modal description."""
+    return pattern_of_counts(condition_counts(history))
+
+
 def feels_like_gap(history: DataFrame) -> DataFrame:
     """Per city and day: mean and largest |temperature - felt temperature|, with the
     hour and description of the row holding the (unrounded) largest gap."""

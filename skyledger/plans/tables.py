@@ -25,6 +25,7 @@ from skyledger.sources.warehouse import Warehouse
 
 HISTORY = "weather_history"
 DAILY_STORE = "daily_temperature_store"
+DAY_COUNTS = "condition_day_counts"
 PARTITION = "obs_date"
 
 # Refresh order of the summary tables and how each is merged.
@@ -141,13 +142,30 @@ def recompute_touched_days(warehouse: Warehouse, new_rows: DataFrame,
     return summary.join(keys, ["city_nome", "data"], "left_semi")
 
 
+def store_day_counts(warehouse: Warehouse, dates: list) -> None:
+    """Count the conditions of the given dates anew in the table of daily counts, reading
+    no other dates; of all stored dates if there is no such table yet."""
+    stored = warehouse.read(HISTORY, bronze.STORED_HISTORY)
+    if warehouse.exists(DAY_COUNTS):
+        stored = stored.where(F.col(PARTITION).isin(dates))
+    warehouse.replace(gold.condition_counts(stored, F.col(PARTITION)), DAY_COUNTS, [PARTITION])
+
+
+def pattern_of_stored_counts(warehouse: Warehouse, cities: DataFrame) -> DataFrame:
+    """The all-time condition pattern of ``cities`` (column city_nome), from the daily
+    counts alone."""
+    keys = ["city_nome", "hora", "weather_main", "weather_description"]
+    counts = warehouse.read(DAY_COUNTS).join(cities, "city_nome", "left_semi")
+    return gold.pattern_of_counts(counts.groupBy(*keys).agg(F.sum("n").alias("n")))
+
+
 def update_summaries(warehouse: Warehouse, new_rows: DataFrame) -> None:
     """Bring the five summary tables up to date with ``new_rows``, which the stored
     history already holds. Doing so twice changes nothing more.
 
     Day summaries are computed anew for the city-days that have new rows, from the
     partitions of those dates; condition patterns, which cover all time, for the cities
-    that have any. Pressure changes are added for unseen instants only: stored ones
+    that have any, from stored daily counts. Pressure changes are added for unseen instants only: stored ones
     stay. They need the rows since the first touched date and each city's last one before.
     """
     days = checkpointed(touched_days(new_rows))
@@ -162,9 +180,12 @@ def update_summaries(warehouse: Warehouse, new_rows: DataFrame) -> None:
     last = (of_cities.where(day < dates[0]).groupBy("city_nome")
             .agg(F.max_by(F.struct(*trend), F.struct("coletado_em", "id")).alias("r")).select("city_nome", "r.*"))
     recent = of_cities.where(day.between(dates[0], dates[-1])).select("city_nome", *trend).unionByName(last)
-    rows = {"gold_padrao_climatico": of_cities, "gold_pressao_tendencia": recent}
+    store_day_counts(warehouse, dates)
+    pattern = pattern_of_stored_counts(warehouse, days.select("city_nome").distinct())
     for name, transform, how in GOLD_ORDER:
-        merge_summary(warehouse, name, transform(rows.get(name, of_days)), how)
+        summary = pattern if name == "gold_padrao_climatico" else transform(
+            recent if name == "gold_pressao_tendencia" else of_days)
+        merge_summary(warehouse, name, summary, how)
 
 
 def summary_slots(warehouse: Warehouse) -> DataFrame:

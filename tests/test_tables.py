@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import DuplicateKeyError, insert_if_absent, upsert
-from skyledger.plans import bronze, tables
+from skyledger.plans import bronze, gold, tables
 from skyledger.session import scratch_dir
 from skyledger.sources.warehouse import Warehouse
-from tests.fixtures import SERIES, history_df
+from tests.fixtures import SERIES, history_df, ts
 
 
 def test_upsert_null_wins_ids_kept_and_target_only_rows_remain(spark):
@@ -90,3 +90,22 @@ def test_unknown_history_column_fails(spark):
     df = history_df(spark, SERIES).withColumn("rain_1h", F.lit(0.5))
     with pytest.raises(ValueError):
         bronze.check_history_columns(df)
+
+
+def test_condition_pattern_follows_from_daily_counts(spark):
+    """Only the given dates are counted anew, and totals, shares and modes are those of a
+    full count."""
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    history = history_df(spark, SERIES).union(history_df(spark, SERIES[2:6] * 2, "city_b"))
+    tables.write_history_by_date(history, warehouse)
+    cities = history.select("city_nome").distinct()
+    tables.store_day_counts(warehouse, [])
+    late = history_df(spark, [(20, "2026-03-19 15:30:00", 1.0, 1.0, 1000, "Clouds", "algumas nuvens"),
+                              (21, "2026-03-20 15:30:00", 1.0, 1.0, 1000, "Clouds", "algumas nuvens")])
+    bronze.store_history(warehouse, late, "late")
+    before = warehouse.read(tables.DAY_COUNTS).where("obs_date = '2026-03-20'").collect()
+    tables.store_day_counts(warehouse, [ts("2026-03-19 00:00:00").date()])
+    assert sorted(map(str, warehouse.read(tables.DAY_COUNTS).where("obs_date = '2026-03-20'").collect())) == sorted(map(str, before))
+    tables.store_day_counts(warehouse, [ts("2026-03-20 00:00:00").date()])
+    found = tables.pattern_of_stored_counts(warehouse, cities).collect()
+    assert sorted(map(str, found)) == sorted(map(str, gold.condition_pattern(history.union(late)).collect()))
