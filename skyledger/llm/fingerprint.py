@@ -18,8 +18,10 @@ from skyledger.sources.tables import read_table
 #: Bits of a fingerprint; kept as two longs, ``hi`` and ``lo``.
 BITS = 128
 _LANES = 0x0000000100000001
-#: Rows with consecutive ids that one task orders at a time.
-IDS_PER_SLICE = 2048
+#: Rows with consecutive ids that one task orders at a time, and most ranges cut by row count.
+IDS_PER_SLICE, MOST_RANGES = 2048, 2048
+#: Stands for a missing id.
+NO_ID = -2**63
 
 
 def shingle_list(text: Column, width: int = 2) -> Column:
@@ -97,48 +99,79 @@ def near_fingerprints(prints: DataFrame, radius: int, id_col: str = "doc_id") ->
     return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), distance("a.", "b.").alias("distance"))
 
 
-def with_next(docs: DataFrame, ws: Workspace) -> DataFrame:
-    """Columns ``slice``, ``doc_id``, ``text``, ``next_id``, ``next_text``: every row
-    beside the one with the next larger id, the last beside the first.
-
-    Ids are cut into ranges that are ordered on their own; the last row of a range
-    takes the first of the following one. Null texts become empty.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+def sliced(docs: DataFrame) -> DataFrame:
+    """Add ``slice``: ranges of ``doc_id`` in order, of about ``IDS_PER_SLICE`` rows each.
+    Ranges of equal row count are cut first, and those of very large tables by width."""
     low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, wide = low or 0, max(1, ((high or 0) - (low or 0) + 1) * IDS_PER_SLICE // max(1, n))
-    sliced = docs.withColumn("slice", F.expr(f"(doc_id - {low}) div {wide}"))
-    follow = ws.stage(
-        sliced.groupBy("slice").agg(F.min("doc_id").alias("first"))
-        .select("slice", F.coalesce(F.lead("first").over(Window.orderBy("slice")), F.lit(low)).alias("head_id")),
-        "follow")
-    heads = ws.stage(join_small(docs.withColumnRenamed("doc_id", "head_id"), follow, "head_id")
-                     .select("slice", "head_id", F.col("text").alias("head_text")), "heads")
-    inside = Window.partitionBy("slice").orderBy("doc_id")
-    return (sliced.withColumn("next", F.lead(F.struct("doc_id", "text")).over(inside))
-            .join(heads, "slice")
-            .select("slice", "doc_id", "text", F.coalesce("next.doc_id", "head_id").alias("next_id"),
-                    F.coalesce("next.text", "head_text").alias("next_text")))
+    ranges = min(MOST_RANGES, n // IDS_PER_SLICE)
+    if ranges < 2:
+        return docs.withColumn("slice", F.lit(0).cast("long"))
+    cuts = docs.agg(F.percentile_approx("doc_id", [k / ranges for k in range(1, ranges)], 20 * MOST_RANGES)).first()[0]
+    edges = F.array(*[F.lit(c).cast("long") for c in [low, *cuts, high]])
+    inner = F.array(*[F.lit(c).cast("long") for c in cuts])
+    within = -(-n // (IDS_PER_SLICE * ranges)) if ranges == MOST_RANGES else 1
+    docs = docs.withColumn("_range", F.size(F.filter(inner, lambda c: c < F.col("doc_id"))))
+    if within == 1:
+        return docs.withColumn("slice", F.col("_range").cast("long")).drop("_range")
+    start, end = (F.get(edges, F.col("_range") + k).cast("double") for k in (0, 1))
+    part = F.floor((F.col("doc_id") - start) / (end - start + 1) * within)
+    return docs.withColumn("slice", F.col("_range") * F.lit(within).cast("long") + part).drop("_range")
 
 
-def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of all documents beside those of edited ones, whose second half
-    is the beginning of the next document: how closely fingerprints follow an edit."""
-    ws = Workspace(spark, "fingerprints")
-    edited = with_next(read_table(spark, data_dir, "documents"), ws).select(
-        "slice", "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), "text",
+def with_next(docs: DataFrame, ws: Workspace) -> DataFrame:
+    """Every row beside the one with the next larger id, the last beside the first.
+
+    Columns ``slice`` and ``place`` name a row, ``next_slice`` and ``next_place`` the
+    following one, whose text is ``next_text``; ``doc_id`` and ``text`` are the row's own.
+    Null texts become empty, and a null id comes before all others. Rows that repeat an
+    id follow one another by a hash of their texts.
+
+    Slices are ordered on their own; the last row of one takes the first of the next.
+    """
+    docs = sliced(docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")))
+    firsts = docs.groupBy("slice").agg(F.min("doc_id").alias("doc_id"))
+    heads = (join_small(docs, ws.stage(firsts, "firsts"), ["slice", "doc_id"]).groupBy("slice")
+             .agg(F.min_by("text", F.xxhash64("text")).alias("text")))
+    order = Window.orderBy("slice")
+    heads = ws.stage(heads, "heads")
+    first = F.first(F.struct("slice", "text")).over(order)
+    follow = ws.stage(heads.select("slice", F.coalesce(F.lead(F.struct("slice", "text")).over(order), first).alias("head")), "follow")
+    inside = Window.partitionBy("slice").orderBy("doc_id", F.xxhash64("text"))
+    return (docs.withColumn("place", F.row_number().over(inside)).withColumn("_next", F.lead("text").over(inside))
+            .join(follow, "slice")
+            .select("slice", "place", F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "text",
+                    F.when(F.col("_next").isNull(), F.col("head.slice")).otherwise(F.col("slice")).alias("next_slice"),
+                    F.when(F.col("_next").isNull(), 1).otherwise(F.col("place") + 1).alias("next_place"),
+                    F.coalesce("_next", "head.text").alias("next_text")))
+
+
+def edit_likeness(docs: DataFrame) -> DataFrame:
+    """Fingerprints of all documents beside those of edited ones, whose second half is the
+    beginning of the next document: how closely fingerprints follow an edit.
+
+    One row per row of ``docs`` (``doc_id``, ``text``), whatever repeats; see
+    ``with_next`` for nulls and the order. An empty table gives no rows.
+    """
+    ws = Workspace(docs.sparkSession, "fingerprints")
+    edited = with_next(docs, ws).select(
+        "slice", "place", "doc_id", "next_slice", "next_place", F.length("text").cast("long").alias("n_chars"), "text",
         F.expr("concat(left(text, length(text) - length(text) div 2), left(next_text, length(text) div 2))")
         .alias("edited"))
-    keys = ["slice", "doc_id", "next_id", "n_chars", "edited_sha256", "version"]
+    keys = ["slice", "place", "doc_id", "next_slice", "next_place", "n_chars", "edited_sha256", "version"]
     versions = edited.select(
-        *keys[:4], F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        *keys[:6], F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         F.posexplode(F.array("text", "edited")).alias("version", "text"))
     both = ws.stage(fingerprints(versions, keys), "prints")
-    old = both.where("version = 0")
-    new = both.where("version = 1").select("doc_id", F.col("hi").alias("new_hi"), F.col("lo").alias("new_lo"))
-    following = old.select(F.col("doc_id").alias("next_id"), F.col("hi").alias("next_hi"), F.col("lo").alias("next_lo"))
-    return (old.join(new, "doc_id").join(following, "next_id")
+    old, row = both.where("version = 0"), ["slice", "place"]
+    new = both.where("version = 1").select(*row, F.col("hi").alias("new_hi"), F.col("lo").alias("new_lo"))
+    following = old.select(*[F.col(c).alias(f"next_{c}") for c in (*row, "hi", "lo")])
+    return (old.join(new, row).join(following, ["next_slice", "next_place"])
             .select("doc_id", "n_chars", "edited_sha256",
                     as_hex(F.col("hi"), F.col("lo")).alias("fingerprint"),
                     as_hex(F.col("new_hi"), F.col("new_lo")).alias("edited_fingerprint"),
                     likeness("new").alias("near_edited"), likeness("next").alias("near_next")))
+
+
+def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely fingerprints follow an edit of each of the ``documents``."""
+    return edit_likeness(read_table(spark, data_dir, "documents"))

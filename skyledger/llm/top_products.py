@@ -22,6 +22,8 @@ from skyledger.sources.tables import read_table
 #: Queries broadcast at a time, vectors in a bucket, and the cosine from which one
 #: coordinate prunes better than the length.
 QUERIES_AT_ONCE, BUCKET, COORDINATE_FROM = 16_384, 2048, 0.8
+#: Queries scored against a bucket at a time: the size of the score matrix.
+QUERIES_SCORED = 2048
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -57,16 +59,17 @@ def scan_bucket(ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, q: np.nda
         score = x[near] @ q[i]
         hit = (score >= least[i]) & (ids[near] != query_ids[i])
         parts.append((np.full(hit.sum(), i), ids[near][hit], score[hit]))
-    if len(together):
-        floor = np.where(least[together] > 0, least[together] / np.maximum(q_length[together], 1e-300), 0).min()
+    for start in range(0, len(together), QUERIES_SCORED):
+        group = together[start:start + QUERIES_SCORED]
+        floor = np.where(least[group] > 0, least[group] / np.maximum(q_length[group], 1e-300), 0).min()
         long = np.flatnonzero(length >= floor * (1 - 1e-9))
-        score = q[together] @ x[long].T
-        score[query_ids[together][:, None] == ids[long][None, :]] = -np.inf
-        reach = least[together]
+        score = q[group] @ x[long].T
+        score[query_ids[group][:, None] == ids[long][None, :]] = -np.inf
+        reach = least[group]
         if len(long) > k:
             reach = np.maximum(reach, np.partition(score, -k, axis=1)[:, -k])
         a, b = np.nonzero((score >= reach[:, None]) & np.isfinite(score))
-        parts.append((together[a], ids[long][b], score[a, b]))
+        parts.append((group[a], ids[long][b], score[a, b]))
     q_at, v_id, score = (np.concatenate(c) for c in zip(*parts)) if parts else ([], [], [])
     return pd.DataFrame({"q": np.asarray(q_at, np.int64), "id": np.asarray(v_id, np.int64),
                          "score": np.asarray(score, float)})
@@ -102,7 +105,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "
     smaller id, and a query with fewer other rows gets all. Both tables hold integer
     ids and vectors of whole numbers whose products stay below 2**53. Null vectors
     and ones with a null or non-finite component take no part; shorter vectors count
-    as filled up with zeros. Queries are broadcast in blocks of bounded size, and
+    as filled up with zeros. Each id is asked for once, with the smallest of its vectors if
+    it has several; each row that repeats an id can be found. Queries are broadcast in blocks of bounded size, and
     every task returns at most ``k`` rows a query.
     """
     spark = vectors.sparkSession
@@ -118,7 +122,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = ws.stage(rows.repartitionByRange(parts, F.desc("length"), "id")
                       .sortWithinPartitions(F.desc("length"), "id"), "vectors")
-    asked = ws.stage(valid(queries), "queries")
+    asked = ws.stage(valid(queries).groupBy("id").agg(F.min("v").alias("v")), "queries")
     width = stored.agg(F.max(F.size("v"))).first()[0] or 0
     longest = stored.orderBy(F.desc("length"), "id").limit(BUCKET).select("id", "v").toPandas()
     blocks, results = -(-asked.count() // QUERIES_AT_ONCE), []

@@ -1,7 +1,12 @@
+import hashlib
 import random
+import re
+from collections import Counter
 
-from skyledger.llm.fingerprint import fingerprints, near_fingerprints, with_next
-from skyledger.llm.workspace import Workspace
+import pytest
+from pyspark.sql import functions as F
+
+from skyledger.llm.fingerprint import edit_likeness, fingerprints, near_fingerprints
 
 
 def test_near_texts_have_near_fingerprints(spark):
@@ -33,11 +38,53 @@ def test_all_pairs_within_the_radius(spark):
     assert expected and {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
-def test_next_text_by_id(spark, monkeypatch):
-    monkeypatch.setattr("skyledger.llm.fingerprint.IDS_PER_SLICE", 3)
-    ids = [5, 6, 7, 40, 41, 1000, 1001, 1002, 5000]
-    docs = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
-    rows = with_next(docs, Workspace(spark, "next")).collect()
-    assert {r.doc_id: (r.next_id, r.next_text) for r in rows} == {
-        i: (j, f"t{j}") for i, j in zip(ids, ids[1:] + ids[:1])}
-    assert with_next(docs.where("false"), Workspace(spark, "next")).collect() == []
+def word_pairs(text):
+    """How often each pair of neighbouring words occurs."""
+    words = re.split(r"[\x20\x09-\x0D]+", text.lower())
+    return Counter(zip(words, words[1:])) if len(words) > 1 else Counter({(words[0], None): 1})
+
+
+@pytest.mark.parametrize("slices", [(2048, 2048), (3, 2048), (2, 3)])
+def test_likeness_to_edited_texts(spark, monkeypatch, slices):
+    """One far-off id, repeated rows and ids, a missing id and empty texts."""
+    monkeypatch.setattr("skyledger.llm.fingerprint.IDS_PER_SLICE", slices[0])
+    monkeypatch.setattr("skyledger.llm.fingerprint.MOST_RANGES", slices[1])
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choice("abcdefgh") * 3 for _ in range(rng.randrange(30)))) for i in [*range(5, 40), 10**15]]
+    rows += [rows[4], rows[4], (30, "é another text"), (None, "no id"), (41, None), (42, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    key = {r.text: r.h for r in docs.select("text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("h")).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, key[r[1]]))
+    want = []
+    for (i, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        text, half = text or "", len(text or "") // 2
+        edited = text[:len(text) - half] + (following or "")[:half]
+        want.append((str(i), len(text), hashlib.sha256(edited.encode()).hexdigest(), text, edited, following or ""))
+    got = edit_likeness(docs).collect()
+    assert sorted((str(r.doc_id), r.n_chars, r.edited_sha256) for r in got) == sorted(w[:3] for w in want)
+    alone = [t for w in want for t in w[3:]]
+    prints = {t: f"{r.hi % 2**64:016x}{r.lo % 2**64:016x}" for t, r in zip(alone, sorted(
+        fingerprints(spark.createDataFrame(list(enumerate(alone)), "k long, text string"), ["k"]).collect(), key=lambda r: r.k))}
+
+    def likeness(a, b):
+        return 1 - (int(prints[a], 16) ^ int(prints[b], 16)).bit_count() / 128
+
+    assert sorted(map(str, map(tuple, got))) == sorted(str((
+        None if i == "None" else int(i), n, sha, prints[text], prints[edited], likeness(text, edited), likeness(text, following)))
+        for i, n, sha, text, edited, following in want)
+
+
+def test_votes_are_counted_per_occurrence(spark):
+    """A fingerprint computed by hand from the hashes of word pairs."""
+    text = "One two one two three one two"
+    pairs = word_pairs(text)
+    hashes = spark.createDataFrame([(a, b) for a, b in pairs], "w0 string, w1 string").select(
+        "w0", "w1", F.xxhash64(F.struct("w0", "w1")).alias("h")).collect()
+    votes = [sum(pairs[r.w0, r.w1] for r in hashes if r.h >> bit & 1) for bit in range(64)]
+    hi = sum(1 << bit for bit in range(64) if votes[bit] * 2 > sum(pairs.values()))
+    row = fingerprints(spark.createDataFrame([(1, text)], "k long, text string"), ["k"]).first()
+    assert row.hi % 2**64 == hi
+
+
+def test_no_documents(spark):
+    assert edit_likeness(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -37,3 +37,12 @@ def test_odd_vectors(spark):
     assert sorted(map(tuple, got)) == [(0, 1, 4, 0), (0, 2, 6, -1), (4, 1, 0, 0), (4, 2, 6, 0), (6, 1, 4, 0), (6, 2, 0, -1)]
     nothing = vectors.where("false")
     assert top_products(nothing, nothing, 5).collect() == []
+
+
+def test_repeated_queries_are_answered_once(spark, monkeypatch):
+    """Queries are also scored in several groups."""
+    monkeypatch.setattr("skyledger.llm.top_products.QUERIES_SCORED", 3)
+    rows = [(i, [float(i % 7), float(i % 5)], "", "") for i in range(40)]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    queries = vectors.union(vectors.where("vec_id < 5")).where("vec_id % 2 = 0")
+    assert sorted(map(tuple, top_products(vectors, queries, 5).collect())) == brute_force(rows, range(0, 40, 2), 5)
