@@ -61,11 +61,14 @@ def thermal_amplitude(history: DataFrame, tz: str | Column = UTC) -> DataFrame:
 
 def trend_rows(history: DataFrame) -> DataFrame:
     """Every observation with ``variacao``, the pressure change since the same city's
-    previous row (ordered by time, then id), before any de-duplication. ``_day`` is
+    previous row (ordered by time and id, and where ids repeat by pressure and
+    description, nulls last), before any de-duplication. ``_day`` is
     the UTC day the work was split by and ``_pos`` the row's position in it."""
     obs = observations(history).select("id", CITY, TS, "pressure", "weather_description")
-    shifted = shift_within(obs, [CITY], day_of(TS), [TS, "id"], "pressure", "_prev_pressure",
-                           keep_segment_as="_day", position_as="_pos")
+    ties = {"_no_pressure": F.col("pressure").isNull(), "_no_text": F.col("weather_description").isNull()}
+    order = [TS, "id", "_no_pressure", "pressure", "_no_text", "weather_description"]
+    shifted = shift_within(obs.withColumns(ties), [CITY], day_of(TS), order, "pressure", "_prev_pressure",
+                           keep_segment_as="_day", position_as="_pos").drop(*ties)
     return (shifted.withColumn("variacao", (F.col("pressure") - F.col("_prev_pressure")).cast("int"))
             .drop("_prev_pressure"))
 

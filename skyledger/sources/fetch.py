@@ -8,12 +8,18 @@ checkpointed right away, because re-evaluating the plan would fetch again.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from skyledger import schemas
+from skyledger.functions.json import parse_body, reject_reason
+from skyledger.operators.ids import assign_ids, max_id
 from skyledger.session import checkpointed
+from skyledger.sources.warehouse import Warehouse
 
 Transport = Callable[[str], tuple[int, str]]
 
@@ -66,22 +72,36 @@ def fetch_responses(locations: DataFrame, transport: Transport, partitions: int
     return active.mapInPandas(fetch_batches, FETCHED_SCHEMA)
 
 
-def fetch_to_bronze(locations: DataFrame, transport: Transport, warehouse, run_id: int,
-                    partitions: int | None = None, table: str = "raw_responses") -> DataFrame:
-    """Fetch every active place once and append the responses, with status and
-    receipt time, to the warehouse's raw response table; returns the new rows.
+def open_places(locations: DataFrame, responses: DataFrame, run_id: int) -> DataFrame:
+    """Active places that have no accepted response of the run yet."""
+    reason = reject_reason("status", "body", F.col("_v"))
+    answered = (responses.where(F.col("run_id") == run_id).withColumn("_v", parse_body("body"))
+                .where(reason.isNull()).select(F.col("location").alias("query")).distinct())
+    return locations.where("active").join(answered, "query", "left_anti").select(locations.columns)
+
+
+def fetch_to_bronze(locations: DataFrame, transport: Transport, warehouse: Warehouse, run_id: int,
+                    partitions: int | None = None, table: str = "raw_responses",
+                    retries: int = 2, wait_s: float = 300.0) -> DataFrame:
+    """Fetch every active place and append all responses, with status and receipt time,
+    to the warehouse's raw response table; returns the run's rows.
 
-    The fetched frame is checkpointed at once so later stages never re-fetch.
-    Response ids continue after the largest stored one.
+    Places without an accepted response are asked again up to ``retries`` times, after
+    ``wait_s`` seconds each. What a run has received is stored before it waits, so one
+    that stopped and starts again under the same ``run_id`` asks only for places still
+    open. Response ids continue after the largest stored one.
     """
-    from skyledger import schemas
-    from skyledger.operators.ids import assign_ids, max_id
-
-    fetched = checkpointed(fetch_responses(locations, transport, partitions), eager=True)
-    stored = warehouse.read(table, schemas.RAW_RESPONSES)
-    rows = (assign_ids(fetched, ["location_id"], max_id(stored, "response_id"), id_col="response_id",
-                       checkpointed_input=True)
-            .withColumn("run_id", F.lit(int(run_id)).cast("bigint"))
-            .select(*schemas.RAW_RESPONSES.fieldNames()))
-    warehouse.append(rows, table)
-    return rows
+    run = int(run_id)
+    for attempt in range(retries + 1):
+        stored = warehouse.read(table, schemas.RAW_RESPONSES)
+        still_open = checkpointed(open_places(locations, stored, run))
+        if still_open.isEmpty():
+            break
+        if attempt:
+            time.sleep(wait_s)
+        # Fetched rows are checkpointed at once, so later stages never fetch again.
+        fetched = checkpointed(fetch_responses(still_open, transport, partitions))
+        rows = assign_ids(fetched, ["location_id"], max_id(stored, "response_id"), id_col="response_id",
+                          checkpointed_input=True).withColumn("run_id", F.lit(run).cast("bigint"))
+        warehouse.append(rows.select(*schemas.RAW_RESPONSES.fieldNames()), table)
+    return warehouse.read(table, schemas.RAW_RESPONSES).where(F.col("run_id") == run)
