@@ -240,6 +240,31 @@ def place_index(locations: DataFrame) -> DataFrame:
             .agg(F.min("location_id").alias("location_id")))
 
 
+PLACE_FACTS = {"country": ("$.sys.country", "string"), "latitude": ("$.coord.lat", "double"),
+               "longitude": ("$.coord.lon", "double"), "utc_offset_s": ("$.timezone", "int")}
+
+
+def refreshed_places(locations: DataFrame, raw: DataFrame) -> DataFrame:
+    """The list of places with country, coordinates and UTC offset as their newest
+    accepted responses give them; what a response lacks stays as stored.
+
+    ``last_observed`` is the newest observation time, ``changed`` tells whether any of
+    the four values differs from the stored one. A second refresh finds nothing changed.
+    """
+    v = F.col("_v")
+    facts = [field(v, path, kind).alias(f"_{name}") for name, (path, kind) in PLACE_FACTS.items()]
+    seen = accepted(raw, field(v, "$.id", "int").alias("city_id"), field(v, "$.dt", "bigint").alias("_dt"), *facts)
+    newest = (seen.where("city_id IS NOT NULL AND _dt IS NOT NULL").groupBy("city_id")
+              .agg(F.max_by(F.struct("_dt", *[f"_{name}" for name in PLACE_FACTS]), F.struct("_dt", "response_id")).alias("_new"))
+              .select("city_id", "_new.*"))
+    changed = F.lit(False)
+    for name in PLACE_FACTS:
+        changed = changed | F.coalesce(~F.col(f"_{name}").eqNullSafe(F.col(name)) & F.col(f"_{name}").isNotNull(), F.lit(False))
+    columns = [F.coalesce(f"_{c}", c).alias(c) if c in PLACE_FACTS else F.col(c) for c in locations.columns]
+    return locations.join(newest, "city_id", "left").select(
+        *columns, F.timestamp_seconds("_dt").alias("last_observed"), changed.alias("changed"))
+
+
 def location_match(raw: DataFrame, locations: DataFrame) -> DataFrame:
     per_text = (raw.select("response_id", "location").dropDuplicates(["response_id"])
                 .groupBy("location").agg(F.count(F.lit(1)).alias("responses")))
@@ -310,6 +335,14 @@ def run_location_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_match(tables.raw_responses(spark, data_dir), tables.locations(spark, data_dir))
 
 
+def run_place_list_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the refreshed list of places and return it as stored."""
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    places = tables.locations(spark, data_dir).select(*schemas.LOCATIONS.fieldNames())
+    warehouse.replace(refreshed_places(places, tables.raw_responses(spark, data_dir)), "weather_locations")
+    return warehouse.read("weather_locations")
+
+
 def run_fetch_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_success_rate(tables.raw_responses(spark, data_dir),
                               tables.locations(spark, data_dir))
@@ -402,6 +435,24 @@ SELECT l.location_id, l.active, coalesce(m.fetches, 0) AS fetches, coalesce(m.ac
 FROM weather_locations l LEFT JOIN m USING (location_id)
 """
 
+PLACE_LIST_REFRESH_SQL = _OUTCOME_SQL + """
+, a AS (SELECT response_id, cast(TRY_CAST(json_extract_string(body, '$.id') AS double) AS integer) AS city_id,
+               cast(TRY_CAST(json_extract_string(body, '$.dt') AS double) AS bigint) AS dt,
+               json_extract_string(body, '$.sys.country') AS country,
+               TRY_CAST(json_extract_string(body, '$.coord.lat') AS double) AS latitude,
+               TRY_CAST(json_extract_string(body, '$.coord.lon') AS double) AS longitude,
+               TRY_CAST(json_extract_string(body, '$.timezone') AS integer) AS utc_offset_s
+        FROM c WHERE outcome = 'accepted'),
+n AS (SELECT * FROM a WHERE city_id IS NOT NULL AND dt IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY dt DESC, response_id DESC) = 1)
+SELECT l.location_id, l.city_id, l.city_name, coalesce(n.country, l.country) AS country, l.query,
+       coalesce(n.latitude, l.latitude) AS latitude, coalesce(n.longitude, l.longitude) AS longitude, l.timezone_name,
+       coalesce(n.utc_offset_s, l.utc_offset_s) AS utc_offset_s, l.active, l.added_at, to_timestamp(n.dt) AS last_observed,
+       (coalesce(n.country, l.country), coalesce(n.latitude, l.latitude), coalesce(n.longitude, l.longitude),
+        coalesce(n.utc_offset_s, l.utc_offset_s)) IS DISTINCT FROM (l.country, l.latitude, l.longitude, l.utc_offset_s) AS changed
+FROM weather_locations l LEFT JOIN n USING (city_id)
+"""
+
 SCHEMA_DRIFT_KEYS_SQL = _OUTCOME_SQL + """
 , a AS (SELECT response_id, fetched_at, body FROM c WHERE outcome = 'accepted'),
 top AS (SELECT response_id, fetched_at, unnest(json_keys(body)) AS key_path FROM a),

@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from skyledger.plans import gold
+from skyledger.plans.bronze import refreshed_places
 from skyledger.session import scratch_dir
 from skyledger.sources.fetch import fetch_to_bronze
 from skyledger.sources.files import read_payload_files, write_payload_files
@@ -57,3 +58,17 @@ def test_pressure_trend_where_ids_repeat(spark):
         got = {r.coletado_em.hour: (r.pressure, r.variacao, r.weather_description) for r in gold.pressure_trend(history_df(spark, rows)).collect()}
         assert got == {10: (1010, None, "x"), 12: (1011, 1, "c"), 14: (1015, None, "y")}
     assert gold.pressure_trend(history_df(spark, SERIES)).count() == len(SERIES)
+
+
+def test_places_follow_their_newest_response(spark):
+    """A missing country is filled, a moved place moves, and a second refresh changes nothing."""
+    stored = [(1, 10, None, 1.0, 2.0, 0), (2, 10, "BR", 1.5, 2.0, 0), (3, 11, "PT", 5.0, 6.0, 60), (4, 12, "PT", 0.0, 0.0, 0)]
+    places = spark.createDataFrame(stored, "location_id long, city_id int, country string, latitude double, longitude double, utc_offset_s int")
+    bodies = ['{"id": 10, "dt": 50, "sys": {"country": "BR"}, "coord": {"lat": "1.5", "lon": 2.0}, "timezone": "0"}',
+              '{"id": 10, "dt": 40, "sys": {"country": "XX"}}', '{"id": "11", "dt": 7, "coord": {"lat": null}}', "{}"]
+    raw = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id long, status int, body string")
+    once = refreshed_places(places, raw)
+    got = {r.location_id: (r.country, r.latitude, r.longitude, r.utc_offset_s, r.changed, r.last_observed is None) for r in once.collect()}
+    assert got == {1: ("BR", 1.5, 2.0, 0, True, False), 2: ("BR", 1.5, 2.0, 0, False, False),
+                   3: ("PT", 5.0, 6.0, 60, False, False), 4: ("PT", 0.0, 0.0, 0, False, True)}
+    assert refreshed_places(once.select(places.columns), raw).where("changed").count() == 0
