@@ -22,6 +22,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     def _children(self, name: str) -> tuple[list[str], object]:
         jvm = self.spark.sparkContext._jvm
@@ -30,6 +31,10 @@ class Warehouse:
         found = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
         return sorted(found), lambda child: fs.exists(folder.suffix(f"/{child}/_SUCCESS"))
 
+    def _remove(self, version: str) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
     def path(self, name: str) -> str:
         """Folder that holds the table's data: its newest complete version, if it has any."""
         children, complete = self._children(name)
@@ -71,12 +76,18 @@ class Warehouse:
         With ``partition_by``, only partitions present in ``df`` are replaced
         (dynamic partition overwrite); other partitions stay. Without, the content is
         written as a new version beside the old one, which readers see until the new
-        one is complete; a write that fails leaves the table as it was.
+        one is complete; a write that fails leaves the table as it was. Of the versions that
+        this object wrote, the newest two stay; frames that read an older one end with it.
         """
         if not partition_by:
             children, _ = self._children(name)
             last = max([int(c[len(_VERSION):]) for c in children if c.startswith(_VERSION)], default=0)
-            df.write.parquet(f"{self.root}/{name}/{_VERSION}{last + 1:08d}")
+            version = f"{self.root}/{name}/{_VERSION}{last + 1:08d}"
+            df.write.parquet(version)
+            written = self._written.setdefault(name, [])
+            written.append(version)
+            while len(written) > 2:
+                self._remove(written.pop(0))
             return
         # A table that does not exist yet cannot be read by ``df``.
         fresh_table = not self.exists(name)

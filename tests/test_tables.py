@@ -109,3 +109,15 @@ def test_condition_pattern_follows_from_daily_counts(spark):
     tables.store_day_counts(warehouse, [ts("2026-03-20 00:00:00").date()])
     found = tables.pattern_of_stored_counts(warehouse, cities).collect()
     assert sorted(map(str, found)) == sorted(map(str, gold.condition_pattern(history.union(late)).collect()))
+
+
+def test_only_own_old_versions_are_removed(spark):
+    root = scratch_dir(spark, "warehouse")
+    first = Warehouse(spark, root)
+    first.replace(spark.range(1), "kept")
+    second = Warehouse(spark, root)
+    for n in range(2, 6):
+        second.replace(second.read("kept").union(spark.range(1)), "kept")
+        assert first.read("kept").count() == n
+    versions, _ = second._children("kept")
+    assert versions == ["v-00000001", "v-00000004", "v-00000005"]
