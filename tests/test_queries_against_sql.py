@@ -3,11 +3,11 @@ and on the copy with odd rows (nulls, repeated rows and keys)."""
 
 import pytest
 
-from skyledger.plans import analytics, bronze, gold, quality, stations, tables
+from skyledger.plans import analytics, bronze, gold, payloads, quality, stations, tables
 from tests.compare import assert_same
 
 CASES = []
-for module in (gold, analytics, bronze, quality, stations, tables):
+for module in (gold, analytics, bronze, payloads, quality, stations, tables):
     for name in dir(module):
         if name.endswith("_SQL") and not name.startswith("_") and hasattr(module, "run_" + name[:-4].lower()):
             CASES.append((module, name[:-4].lower()))
