@@ -93,6 +93,8 @@ BATCH = "load_batch"
 #: partitions by UTC observation date and load.
 STORED_HISTORY = T.StructType([*schemas.HISTORY.fields, T.StructField("response_id", T.LongType()),
                                T.StructField(DAY, T.DateType()), T.StructField(BATCH, T.StringType())])
+LAST_IDS = "history_last_ids"
+LAST_IDS_SCHEMA = T.StructType([T.StructField(BATCH, T.StringType()), T.StructField("last_id", T.LongType())])
 
 
 def stored_history(warehouse: Warehouse) -> DataFrame:
@@ -100,11 +102,34 @@ def stored_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(HISTORY, STORED_HISTORY)
 
 
-def store_history(warehouse: Warehouse, rows: DataFrame, load: str, checkpointed_input: bool = False) -> None:
+def _note_last_id(warehouse: Warehouse, load: str, last: int) -> None:
+    warehouse.append(warehouse.spark.createDataFrame([(load, last)], LAST_IDS_SCHEMA).coalesce(1), LAST_IDS)
+
+
+def _start_notes(warehouse: Warehouse) -> None:
+    """Search a history that has no notes of its last ids yet, once."""
+    if not warehouse.exists(LAST_IDS):
+        _note_last_id(warehouse, "before", max_id(stored_history(warehouse)))
+
+
+def last_stored_id(warehouse: Warehouse, load: str) -> int:
+    """Largest history id that loads other than ``load`` have used, from one noted row
+    per load."""
+    _start_notes(warehouse)
+    return max_id(warehouse.read(LAST_IDS, LAST_IDS_SCHEMA).filter(F.col(BATCH) != f"load-{load}"), "last_id")
+
+
+def store_history(warehouse: Warehouse, rows: DataFrame, load: str, checkpointed_input: bool = False,
+                  last_id: int | None = None) -> None:
     """Write observation rows as (a part of) the load named ``load``. Of that load,
-    the dates in ``rows`` are replaced; rows of other loads stay."""
+    the dates in ``rows`` are replaced; rows of other loads stay. ``last_id`` is the
+    largest id in ``rows``, looked up if not given."""
     if "response_id" not in rows.columns:
         rows = rows.withColumn("response_id", F.lit(None).cast("bigint"))
+    _start_notes(warehouse)
+    # Noted before the rows are written: a load that stops in between leaves a gap, never
+    # an id used twice.
+    _note_last_id(warehouse, f"load-{load}", max_id(rows) if last_id is None else last_id)
     warehouse.replace(rows.withColumn(DAY, day_of("coletado_em")).withColumn(BATCH, F.lit(f"load-{load}")),
                       HISTORY, [DAY, BATCH], checkpointed_input)
 
@@ -118,6 +143,10 @@ def load_batch(raw: DataFrame, history: DataFrame | None, warehouse: Warehouse,
     ``history``, observations kept elsewhere (None if there are none). Each call is a
     load of its own unless ``load`` names it: a named load that runs again, as after
     a stop, replaces what it wrote. Either way every response is stored once.
+
+    A response that comes again has the same body, hence the same observation time.
+    Earlier copies are therefore sought only among the observation dates of this batch, so
+    a small load reads little of a long history.
     """
     load = load or uuid.uuid4().hex
     earlier = stored_history(warehouse).filter(F.col(BATCH) != f"load-{load}")
@@ -125,6 +154,9 @@ def load_batch(raw: DataFrame, history: DataFrame | None, warehouse: Warehouse,
     # together, de-duplicated and checkpointed, then split.
     parsed = checkpointed(_deduplicated(raw, "location", "status", "fetched_at",
                                         *silver_columns(F.col("_v"))))
+    ok = F.col("reason").isNull()
+    batch = parsed.agg(F.collect_set(F.when(ok, day_of("coletado_em"))).alias("days"),
+                       F.count_if(ok).alias("accepted")).first()
     rejects = (parsed.filter(F.col("reason").isNotNull())
                .select("response_id", "location", "status", "fetched_at", "reason")
                .withColumn(BATCH, F.lit(f"load-{load}")))
@@ -134,11 +166,13 @@ def load_batch(raw: DataFrame, history: DataFrame | None, warehouse: Warehouse,
     warehouse.replace(rejects, REJECTS, [BATCH])
 
     observed = parsed.filter(F.col("reason").isNull()).select("response_id", *schemas.HISTORY_COLUMNS)
-    last = max(max_id(ids) for ids in (earlier, history) if ids is not None)
+    last = max(last_stored_id(warehouse, load), 0 if history is None else max_id(history))
+    same_days = earlier.where(F.col(DAY).isin(batch.days) | F.col(DAY).isNull())
     fresh = (with_new_ids(observed, last, checkpointed_input=True)
-             .join(earlier.select("response_id"), "response_id", "left_anti"))
+             .join(same_days.select("response_id"), "response_id", "left_anti"))
     # No partition that is replaced here is read: ``earlier`` leaves out this load's.
-    store_history(warehouse, fresh.select("response_id", *schemas.HISTORY_COLUMNS), load, checkpointed_input=True)
+    store_history(warehouse, fresh.select("response_id", *schemas.HISTORY_COLUMNS), load, checkpointed_input=True,
+                  last_id=last + batch.accepted)
     return check_history_columns(fresh.drop("response_id"))
 
 

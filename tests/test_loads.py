@@ -1,5 +1,7 @@
 """Repeated loads keep every row once, and failed writes leave tables as they were."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,36 @@ def test_different_loads_add_up_and_a_replay_adds_nothing(spark, warehouse):
     assert len({r.id for r in rows}) == 6 and {r.pressure for r in rows} == {1012}
 
 
+def test_a_load_reads_only_the_dates_it_touches(spark, warehouse):
+    bronze.load_batch(responses(spark, [1, 2]), None, warehouse)
+    bronze.load_batch(responses(spark, [100, 101]), None, warehouse)
+    days = {r.response_id: r.obs_date for r in bronze.stored_history(warehouse).collect()}
+    # Deliberately broken data for this test, among the dates of the first load.
+    folder = f"{warehouse.path(bronze.HISTORY).removeprefix('file:')}/obs_date={days[1]}/load_batch=load-bad"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.parquet", "w") as broken:
+        broken.write("not Parquet")
+    added = bronze.load_batch(responses(spark, [100, 102]), None, warehouse).collect()
+    assert len(added) == 1 and added[0].id > 4 and days[100] != days[1]
+    with pytest.raises(Exception, match="(?i)parquet"):
+        bronze.load_batch(responses(spark, [1]), None, warehouse)
+
+
+def test_ids_continue_after_other_loads_and_stay_when_a_load_runs_again(spark, warehouse):
+    bronze.store_history(warehouse, history_df(spark, SERIES), "stored")
+
+    def ids():
+        return {r.response_id: r.id for r in bronze.stored_history(warehouse).where("response_id IS NOT NULL").collect()}
+
+    bronze.load_batch(responses(spark, [1, 2]), None, warehouse, "a")
+    first = ids()
+    assert sorted(first.values()) == [9, 10]
+    bronze.load_batch(responses(spark, [1, 2]), None, warehouse, "a")
+    assert ids() == first
+    bronze.load_batch(responses(spark, [3]), None, warehouse, "b")
+    assert ids() == first | {3: 11}
+
+
 def test_two_streams_into_one_warehouse(spark, warehouse):
     none = spark.createDataFrame([], schemas.HISTORY)
     for ids in ([1, 2], [3]):
