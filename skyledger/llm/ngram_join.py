@@ -3,20 +3,21 @@
 Two texts link when the Jaccard similarity of their n-gram sets reaches a
 threshold. That bounds how many n-grams may differ. Each set is dealt by hash
 into more parts than may differ, and every part is folded by XOR into one parity
-sketch: a linked pair must agree in some sketch, so equal sketches within a band
-of set sizes give the candidates, and no linked pair is missed. Candidates that
-hang together are then verified by exact intersection counts.
+sketch: a linked pair must agree in a known number of sketches, so sets of like size
+that have enough sketches in common with others give the candidates, and no linked
+pair is missed. Candidates that hang together are then verified by exact
+intersection counts.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
@@ -26,6 +27,9 @@ from skyledger.sources.tables import read_table
 
 #: Most n-grams and most documents of one block of a candidate group.
 BLOCK_SHINGLES, BLOCK_DOCS = 1 << 19, 1024
+#: Length of join keys. Keys are most of what is written and shuffled; equal keys of
+#: unequal parts only cost a comparison.
+KEY_BITS = 40
 
 
 def size_bands(num: int, den: int, largest: int) -> list[int]:
@@ -36,18 +40,18 @@ def size_bands(num: int, den: int, largest: int) -> list[int]:
     return ends
 
 
-def sketch_keys(tokens: np.ndarray, bands: list[int], num: int, den: int) -> np.ndarray:
-    """Join keys of one set: the sorted distinct hashes ``tokens``.
+def sketch_keys(tokens: np.ndarray, bands: list[int], num: int, den: int) -> list[tuple[int, np.ndarray]]:
+    """Join keys of one set, the sorted distinct hashes ``tokens``: per band that it
+    belongs to, the least number of keys shared with any set that it links to, and the keys.
 
     Band k serves pairs whose smaller set has ``bands[k]`` up to ``bands[k+1]-1``
-    members. At most ``most`` members of such a pair differ, so of ``parts`` parts
-    at least ``parts - most`` are equal. Parts of one member say little and are
-    keys only where all equal parts could be like that; where all of them could
-    even be empty, the members themselves are keys.
+    members. At most ``most`` members of such a pair differ, and each spoils at most one
+    of ``parts`` parts. Parts that have members are keys; where all of them could be
+    spoilt, the members themselves are keys too.
     """
     size, keys = len(tokens), []
     if not size:
-        return tokens
+        return keys
     band = bisect_right(bands, size) - 1
     while band >= 0 and size <= (bands[band + 1] - 1) * den // num:
         most = (bands[band + 1] - 1) * (den - num) // num
@@ -56,16 +60,12 @@ def sketch_keys(tokens: np.ndarray, bands: list[int], num: int, den: int) -> np.
             parts = most + 1 + -(-most // 4)
             part = ((tokens >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            count = np.diff(np.r_[first, size])
             folded = mix(np.bitwise_xor.reduceat(tokens, first) ^ mix(part[first] + np.uint64((band + 1) << 32)))
-            strong = count > 1
-            if parts - strong.sum() < parts - own:
-                folded = folded[strong]
-            keys.append(folded)
-            if parts - len(first) >= parts - own:
-                keys.append(mix(tokens ^ np.uint64(band + 1)))
+            if len(first) <= own:
+                folded = np.concatenate([folded, mix(tokens ^ np.uint64(band + 1))])
+            keys.append((max(1, len(first) - own), folded))
         band -= 1
-    return np.concatenate(keys) if keys else tokens[:0]
+    return keys
 
 
 def _sketches(width: int, num: int, den: int):
@@ -78,17 +78,25 @@ def _sketches(width: int, num: int, den: int):
                 if largest >= bands[-2]:
                     bands = size_bands(num, den, 2 * largest)
                 keys = [sketch_keys(s, bands, num, den) for s in sets]
-                ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
+                each = [k for of_set in keys for k in of_set]
+                flat = np.concatenate([np.empty(0, np.uint64), *(k for _, k in each)]) >> np.uint64(64 - KEY_BITS)
+                by_band = pa.StructArray.from_arrays([
+                    pa.array([least for least, _ in each], pa.int32()),
+                    pa.ListArray.from_arrays(_ends(k for _, k in each), pa.array(flat.view(np.int64)))], ["least", "keys"])
                 both = np.array([_signature(s) for s in sets], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[chunk.rows],
                     pa.array(np.fromiter(map(len, sets), np.int64, len(sets))),
                     pa.array(both[:, 0]), pa.array(both[:, 1]),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(keys).view(np.int64)))],
-                    ["id", "n", "set_a", "set_b", "keys"])
+                    pa.ListArray.from_arrays(_ends(keys), by_band)],
+                    ["id", "n", "set_a", "set_b", "bands"])
     return run
 
 
+def _ends(lists: Iterable) -> pa.Array:
+    return pa.array(np.cumsum([0, *map(len, lists)]).astype(np.int32))
+
+
 def _signature(tokens: np.ndarray) -> tuple[int, int]:
     """Two 64-bit figures that tell sets apart."""
     if not len(tokens):
@@ -153,6 +161,24 @@ def _verify(num: int, den: int):
     return run
 
 
+def _telling_keys(sets: DataFrame) -> DataFrame:
+    """Rows ``(row, key)``: for each set and band, keys of which any two linked sets
+    have one in common.
+
+    Linked sets share at least ``least`` keys. Keys that no other set holds count as the
+    first ones, then rarer before more common ones; the last ``least - 1`` of a set can
+    then be left out. Sets that share fewer keys with all others together drop out, so
+    that texts with a few passages in common are not held to be near duplicates.
+    """
+    held = (sets.select("row", F.posexplode("bands").alias("band", "b"))
+            .select("row", "band", "b.least", F.explode("b.keys").alias("key"))
+            .withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1"))
+    of_set = Window.partitionBy("row", "band")
+    return (held.withColumn("place", F.row_number().over(of_set.orderBy("holders", "key")))
+            .withColumn("all", F.count("*").over(of_set))
+            .where("place <= all - least + 1").select("row", "key"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, num: int = 80, den: int = 100,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id``, ``n_links``.
@@ -174,22 +200,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, num: int = 80, den: int = 1
     small_batches(spark)
     no_id = F.lit(2**63 - 1)
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), no_id).alias("id"), F.col(text_col).alias("text"))
-    base = ws.stage(docs.mapInArrow(
-        _sketches(width, num, den), "id long, n long, set_a long, set_b long, keys array<long>")
+    sketches = ws.stage(docs.mapInArrow(
+        _sketches(width, num, den), "id long, n long, set_a long, set_b long, bands array<struct<least: int, keys: array<long>>>")
         .withColumn("row", F.monotonically_increasing_id()), "sketches")
+    base = ws.stage(sketches.drop("bands"), "rows")
 
     # Each distinct set is a node, named by one of its rows.
     sets = ws.stage(base.where("n > 0").groupBy("set_a", "set_b", "n").agg(
         F.min("row").alias("node"), F.min("id").alias("first"), F.count("*").alias("copies")), "sets")
     copies = base.where("n > 0").select("row", "set_a", "set_b").join(
         sets.where("copies > 1"), ["set_a", "set_b"]).where("row <> node").select("row")
-    distinct = join_small(base, ws.stage(copies, "copies"), "row", "left_anti")
+    distinct = join_small(sketches, ws.stage(copies, "copies"), "row", "left_anti")
 
-    # A shared sketch links every holder to the first one: rows come sorted, so it is
-    # known without keeping a group in memory.
+    shared = ws.stage(_telling_keys(distinct), "shared")
+    ws.drop("sketches")
+    # A key links every holder to the first one: rows come sorted, so it is known
+    # without keeping a group in memory.
     first = "first(a) over (partition by key order by a rows between unbounded preceding and current row)"
-    pairs = (distinct.select(F.col("row").alias("a"), F.explode("keys").alias("key"))
-             .select("a", F.expr(first).alias("b")).where("a <> b"))
+    pairs = shared.select(F.col("row").alias("a"), "key").select("a", F.expr(first).alias("b")).where("a <> b")
     groups = ws.stage(connected_components(pairs, ws, "candidates"), "groups")
 
     held = groups.join(sets, "node")

@@ -1,6 +1,7 @@
 import random
 
 from skyledger.llm.ngram_join import near_duplicates
+from skyledger.llm.workspace import Workspace
 
 SCHEMA = "doc_id long, text string, id string, keys string"
 
@@ -87,5 +88,22 @@ def test_large_group_is_compared_block_by_block(spark, monkeypatch):
     check(spark, made_up_rows(3, 150), 4, 85, 100)
 
 
+def test_passages_in_common_make_no_candidates(spark, monkeypatch):
+    """Texts that share 40 % of their words with the next one are not compared at all:
+    a chain of them would make one group whose comparison grows with its square."""
+    compared, stage = [], Workspace.stage
+
+    def counted(self, df, name):
+        written = stage(self, df, name)
+        if name == "placed":
+            compared.append(written.count())
+        return written
+
+    monkeypatch.setattr(Workspace, "stage", counted)
+    rows = [(k, " ".join(f"w{j}" for j in range(180 * k, 180 * k + 300)), "", "") for k in range(100)]
+    check(spark, rows, 5, 80, 100)
+    assert compared == [0]
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
