@@ -155,9 +155,10 @@ def condition_sequences(history: DataFrame, least_share: float = 0.01) -> DataFr
                     F.struct("coletado_em", "id").alias("at")))
     seen = (rows.groupBy(*day, F.col("b").alias("name")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
             .groupBy(*day).agg(F.collect_list(F.struct("name", "first", "last")).alias("seen")).where(F.size("seen") > 1))
-    steps = (rows.join(seen, day).select(*day, "b", "at", "seen", F.explode("seen").alias("a"))
+    # The list of a day is joined again afterwards: here it would be sorted with every row.
+    steps = (rows.join(seen, day).select(*day, "b", "at", F.explode("seen").alias("a"))
              .where((F.col("a.name") != F.col("b")) & (F.col("a.first") < F.col("at")))
-             .groupBy(*day, F.col("a.name").alias("a"), "b").agg(F.min("at").alias("at"), F.first("seen").alias("seen")))
+             .groupBy(*day, F.col("a.name").alias("a"), "b").agg(F.min("at").alias("at")).join(seen, day))
     ends = F.filter("seen", lambda c: (c["name"] != F.col("b")) & (c["last"] > F.col("at")))
     start = F.concat_ws(" > ", "a", "b")
     patterns = F.concat(F.array(start), F.transform(ends, lambda c: F.concat_ws(" > ", start, c["name"])))

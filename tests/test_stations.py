@@ -121,3 +121,9 @@ def test_sequences_equal_plain_search(spark):
         for c in found:
             want[" > ".join(c)] = want.get(" > ".join(c), 0) + 1
     assert got == want
+
+
+def test_sequences_sort_no_lists(spark):
+    """Rows are sorted by the thousand per day, so the day's list must not go with each."""
+    found = stations.condition_sequences(history_of(spark, [(1, "a", START, "Rain")], ["id", "city_nome", "coletado_em", "weather_main"]))
+    assert "first(seen" not in found._jdf.queryExecution().optimizedPlan().toString()
