@@ -4,9 +4,10 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.functions import labels
-from skyledger.functions.json import parse_body, reject_reason, silver_columns
+from skyledger.functions.json import field, parse_body, reject_reason, silver_columns, with_parsed_body
 from skyledger.functions.numeric import rounded
 from skyledger.functions.text import normal_form
 
@@ -136,3 +137,16 @@ def test_round2_edge_values(spark):
     assert got[3] == 123456789012.35
     assert got[4] == 0.0
     assert got[5] == 12345678901234.6  # 15 digits
+
+
+def test_filtered_bodies_are_parsed_once(spark, capsys):
+    # Made-up bodies; the third has a second document after the first.
+    rows = spark.createDataFrame([(200, '{"id": "7", "dt": 5}'), (500, '{"id": 8}'), (200, '{"id": 9}, "x"')],
+                                 "status int, body string")
+    v = F.col("_v")
+    ids = (with_parsed_body(rows).where(reject_reason("status", "body", v).isNull())
+           .select(field(v, "$.id", "int").alias("id")).where("id IS NOT NULL"))
+    assert [r.id for r in ids.collect()] == [7]
+    capsys.readouterr()
+    ids.explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
