@@ -23,6 +23,13 @@ def test_whole_numbers_in_payload_files(spark):
     assert rows == {0: (12, 1_700_000_000), 1: (12, 1_700_000_000), 2: (12, 1_700_000_000), 3: (None, None)}
 
 
+def test_many_tasks_write_payload_files(spark):
+    folder = scratch_dir(spark, "payloads")
+    write_payload_files(spark.range(40).selectExpr("id AS response_id", "'{}' AS body"), folder)
+    paths = [r.path for r in spark.read.format("binaryFile").load(folder).select("path").collect()]
+    assert len(paths) == 40 and len({p.rsplit("/", 1)[1].split("-")[1] for p in paths}) > 1
+
+
 def test_only_open_places_are_asked_again(spark, tmp_path):
     """Place b answers at the third request, c never; a restarted run asks for c alone."""
     places = spark.createDataFrame([(1, "a", True), (2, "b", True), (3, "c", True), (4, "d", False)],
