@@ -140,7 +140,8 @@ def condition_classifier(history: DataFrame, cut: dt.datetime = QUARTER_START) -
     forest = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_x"),
         RandomForestClassifier(featuresCol="_x", labelCol="_label", predictionCol="_p",
-                               numTrees=40, maxDepth=10, seed=11),
+                               numTrees=40, maxDepth=10, seed=11,
+                               cacheNodeIds=True),  # else each level walks every tree from its root
         IndexToString(inputCol="_p", outputCol="predicted", labels=indexer.labels)])
     majority = indexer.labels[0]
     valid_cut = cut - dt.timedelta(days=30)
