@@ -6,10 +6,12 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger import schemas
 from skyledger.functions import labels
-from skyledger.functions.json import field, parse_body, reject_reason, silver_columns, with_parsed_body
+from skyledger.functions.json import epoch_field, field, parse_body, reject_reason, silver_columns, with_parsed_body
 from skyledger.functions.numeric import rounded
 from skyledger.functions.text import normal_form
+from skyledger.plans import bronze
 
 
 def exact_round2(x):
@@ -112,6 +114,23 @@ def test_empty_weather_list_gives_null_condition(spark):
     assert row.weather_main is None and row.city_nome == "x"
 
 
+def test_history_fields_are_read_together_and_as_by_path(spark, capsys):
+    # Bodies made up for this test, with values of unexpected kinds.
+    bodies = [SAMPLE, '{"main": 5, "weather": {"id": 1}, "name": {"a": 1}, "dt": "1.7e9"}', '{"dt": 1.5, "wind": {"deg": "12.0"}}',
+              '{"weather": [7, {"id": 2}], "main": {"temp": "x", "pressure": 1e12, "humidity": true}}', "[1]", "{}", "<p>"]
+    raw = spark.createDataFrame([(i, "city_a", 200, b) for i, b in enumerate(bodies)],
+                                "response_id long, location string, status int, body string")
+    silver = bronze.classified(raw).select("response_id", *silver_columns(F.col("_v"), fields=F.col("_fields")))
+    mapped = [(name, typ, path) for name, typ, path in schemas.HISTORY_FIELDS if path]
+    v = parse_body("body")
+    by_path = raw.select("response_id", *[(epoch_field(v, path) if typ == "timestamp" else field(v, path, typ)).alias(name)
+                                          for name, typ, path in mapped])
+    assert sorted(silver.select(*by_path.columns).collect(), key=str) == sorted(by_path.collect(), key=str)
+    capsys.readouterr()
+    silver.explain()
+    assert "$.main.temp" not in capsys.readouterr().out
+
+
 def test_normal_form_is_a_fixed_point():
     for text in ["  Céu  Limpo ", "céu limpo", "CHUVA\tleve"]:
         once = normal_form(text)
