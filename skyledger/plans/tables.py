@@ -173,13 +173,15 @@ def update_summaries(warehouse: Warehouse, new_rows: DataFrame) -> None:
     if not dates:
         return
     stored, day = warehouse.read(HISTORY, bronze.STORED_HISTORY), F.col(PARTITION)
-    of_days = stored.where(day.isin(dates)).join(days.withColumnRenamed("data", PARTITION),
-                                                 ["city_nome", PARTITION], "left_semi")
+    # Three summaries read these rows, and the pressure changes read theirs twice.
+    of_days = checkpointed(stored.where(day.isin(dates)).join(
+        days.withColumnRenamed("data", PARTITION), ["city_nome", PARTITION], "left_semi").select(
+        "id", "city_nome", "coletado_em", "temperatura", "feels_like", "weather_description"))
     of_cities = stored.join(days.select("city_nome").distinct(), "city_nome", "left_semi")
     trend = ["id", "coletado_em", "pressure", "weather_description"]
     last = (of_cities.where(day < dates[0]).groupBy("city_nome")
             .agg(F.max_by(F.struct(*trend), F.struct("coletado_em", "id")).alias("r")).select("city_nome", "r.*"))
-    recent = of_cities.where(day.between(dates[0], dates[-1])).select("city_nome", *trend).unionByName(last)
+    recent = checkpointed(of_cities.where(day.between(dates[0], dates[-1])).select("city_nome", *trend).unionByName(last))
     store_day_counts(warehouse, dates)
     pattern = pattern_of_stored_counts(warehouse, days.select("city_nome").distinct())
     for name, transform, how in GOLD_ORDER:

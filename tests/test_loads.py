@@ -140,3 +140,19 @@ def test_incremental_summaries_equal_a_full_refresh(spark, warehouse):
     before = sorted(map(str, tables.summary_slots(warehouse).collect()))
     tables.update_summaries(warehouse, stored.select(*schemas.HISTORY_COLUMNS))
     assert sorted(map(str, tables.summary_slots(warehouse).collect())) == before
+
+
+def test_summaries_read_the_stored_history_once(spark, warehouse, monkeypatch):
+    history = history_df(spark, SERIES)
+    bronze.store_history(warehouse, history, "stored")
+    tables.gold_refresh(history, warehouse)
+    new, merge, rereading = bronze.load_batch(responses(spark, [1, 2, 30]), None, warehouse), tables.merge_summary, []
+
+    def noting(warehouse, name, source, how):
+        if any(f"/{bronze.HISTORY}/" in file for file in source.inputFiles()):
+            rereading.append(name)
+        merge(warehouse, name, source, how)
+
+    monkeypatch.setattr(tables, "merge_summary", noting)
+    tables.update_summaries(warehouse, new)
+    assert rereading == []
